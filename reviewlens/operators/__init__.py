@@ -1 +1 @@
-"""DataFrame-to-DataFrame operators of the review dashboard."""
+"""DataFrame-to-DataFrame operators of the review analytics."""

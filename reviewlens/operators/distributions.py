@@ -140,13 +140,15 @@ def exact_quantiles(
         "_h",
         F.explode(F.array(F.floor("_h"), F.ceil("_h"))).alias("_r"),
     )
-    hits = F.broadcast(targets).join(
-        ranked,
-        (targets[key] == ranked[key]) & (targets["_r"] >= ranked["_first"]) & (targets["_r"] <= ranked["_last"]),
+    # One row per key, quantile and bracketing rank: a few rows per key.
+    targets = targets.select(F.col(key).alias("_tkey"), "_q", "_h", "_r")
+    hits = ranked.join(
+        F.broadcast(targets),
+        (F.col("_tkey") == F.col(key)) & F.col("_r").between(F.col("_first"), F.col("_last")),
     )
-    per_q = hits.groupBy(targets[key].alias(key), "_q", "_h").agg(
-        F.min(ranked[value]).alias("_v_lo"),
-        F.max(ranked[value]).alias("_v_hi"),
+    per_q = hits.groupBy(key, "_q", "_h").agg(
+        F.min(value).alias("_v_lo"),
+        F.max(value).alias("_v_hi"),
         F.min("_r").alias("_r_lo"),
     )
     interp = per_q.select(

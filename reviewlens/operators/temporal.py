@@ -46,3 +46,21 @@ def monthly_reviews(reviews: DataFrame) -> DataFrame:
         .agg(F.count("review_id").alias("reviews"), F.avg("review_stars").alias("avg_stars"))
         .orderBy("date")
     )
+
+
+LITE_COLUMNS = (
+    "review_id",
+    "business_id",
+    "user_id",
+    "review_stars",
+    "review_useful",
+    "review_funny",
+    "review_cool",
+    "date",
+    "year",
+)
+
+
+def reviews_lite(reviews: DataFrame) -> DataFrame:
+    """Every review row without its text: ids, stars, votes, date and year."""
+    return reviews.select(*LITE_COLUMNS[:-1], F.year("date").cast("int").alias("year"))
