@@ -88,3 +88,7 @@ def round_half_even(x: str | Column, decimals: int = 2) -> Column:
 def month_start(ts: str | Column) -> Column:
     """First day of the calendar month of a zone-less timestamp, as a date."""
     return F.trunc(_col(ts).cast("date"), "month")
+
+
+# The same white-space set as a DuckDB expression, for the reference SQL of the tests.
+WHITESPACE_SQL = "(" + " || ".join(f"chr({ord(ch)})" for ch in PYTHON_WHITESPACE) + ")"

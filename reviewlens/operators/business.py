@@ -167,3 +167,79 @@ def attribute_conflicts(reviews: DataFrame) -> DataFrame:
         | (F.col("star_values") > 1)
         | (F.col("review_count_values") > 1)
     )
+
+
+# Reference SQL (DuckDB) of the business tables, used by the tests: CTEs
+# ``biz`` (the rollup) and ``enriched`` (scores and quadrant), to follow
+# ``REVIEWS_CTE_SQL``.
+BUSINESS_CTE_SQL = """
+biz AS (
+    SELECT business_id,
+           arg_min(business_name, ord) FILTER (WHERE business_name IS NOT NULL) AS business_name,
+           arg_min(categories, ord) FILTER (WHERE categories IS NOT NULL) AS categories,
+           arg_min(business_stars, ord) FILTER (WHERE business_stars IS NOT NULL) AS business_stars,
+           arg_min(business_review_count, ord) FILTER (WHERE business_review_count IS NOT NULL)
+               AS business_review_count,
+           avg(review_stars) AS avg_review_stars,
+           count(review_id) AS review_count_in_data,
+           min(date) AS date_first,
+           max(date) AS date_last
+    FROM reviews WHERE business_id IS NOT NULL GROUP BY business_id
+),
+logged AS (
+    SELECT *, CASE WHEN business_review_count >= 0 THEN ln(1 + business_review_count) END AS log_review_count
+    FROM biz
+),
+bounds AS (
+    SELECT min(business_stars) AS s_lo, max(business_stars) AS s_hi,
+           min(log_review_count) AS l_lo, max(log_review_count) AS l_hi
+    FROM logged
+),
+normed AS (
+    SELECT logged.*,
+           CASE WHEN s_hi > s_lo THEN (business_stars - s_lo) / (s_hi - s_lo) END AS stars_norm,
+           CASE WHEN l_hi > l_lo THEN (log_review_count - l_lo) / (l_hi - l_lo) END AS log_rc_norm
+    FROM logged CROSS JOIN bounds
+),
+enriched AS (
+    SELECT *, stars_norm - log_rc_norm AS divergence_score,
+           CASE WHEN stars_norm >= 0.5 AND log_rc_norm >= 0.5 THEN 'High Q / High Pop'
+                WHEN stars_norm >= 0.5 AND log_rc_norm < 0.5 THEN 'High Q / Low Pop (Oportunidad)'
+                WHEN stars_norm < 0.5 AND log_rc_norm >= 0.5 THEN 'Low Q / High Pop'
+                ELSE 'Low Q / Low Pop' END AS quadrant
+    FROM normed
+)"""
+
+
+def _with_business(select: str, extra_ctes: str = "") -> str:
+    from reviewlens.sources.reviews import REVIEWS_CTE_SQL
+
+    extra = f",\n{extra_ctes}" if extra_ctes else ""
+    return f"WITH {REVIEWS_CTE_SQL},\n{BUSINESS_CTE_SQL}{extra}\n{select}"
+
+
+BUSINESS_ROLLUP_SQL = _with_business(f"SELECT {', '.join(ROLLUP_COLUMNS)} FROM biz")
+BUSINESS_SCORES_SQL = _with_business(f"SELECT {', '.join(SCORE_COLUMNS)} FROM enriched")
+BUSINESSES_ENRICHED_SQL = _with_business(f"SELECT {', '.join(ENRICHED_COLUMNS)} FROM enriched")
+QUADRANT_POINTS_SQL = _with_business(
+    "SELECT business_id, quadrant, log_rc_norm, stars_norm FROM enriched "
+    "WHERE stars_norm IS NOT NULL AND log_rc_norm IS NOT NULL"
+)
+OPPORTUNITY_BUSINESSES_SQL = _with_business(
+    "SELECT business_id, business_name, categories, divergence_score, stars_norm, log_rc_norm "
+    "FROM enriched WHERE quadrant = 'High Q / Low Pop (Oportunidad)'"
+)
+TOP_OPPORTUNITY_BUSINESSES_SQL = _with_business(
+    "SELECT business_id, business_name, quadrant, divergence_score, stars_norm, log_rc_norm "
+    "FROM enriched WHERE divergence_score IS NOT NULL "
+    "ORDER BY divergence_score DESC, business_id LIMIT 20"
+)
+ATTRIBUTE_CONFLICTS_SQL = _with_business(
+    """SELECT * FROM (
+        SELECT business_id, count(DISTINCT business_name) AS names,
+               count(DISTINCT categories) AS category_lists,
+               count(DISTINCT business_stars) AS star_values,
+               count(DISTINCT business_review_count) AS review_count_values
+        FROM reviews WHERE business_id IS NOT NULL GROUP BY business_id)
+    WHERE names > 1 OR category_lists > 1 OR star_values > 1 OR review_count_values > 1"""
+)

@@ -88,3 +88,53 @@ def category_yearly_reviews(reviews: DataFrame, biz: DataFrame, null_label: str
         .groupBy("cat", "year")
         .agg(F.sum("reviews").alias("reviews"))
     )
+
+
+# Reference SQL (DuckDB) of the category queries, used by the tests.
+def _tokens_cte(source: str, null_label: str | None = "None") -> str:
+    from reviewlens.functions.columns import WHITESPACE_SQL
+
+    text = f"coalesce(categories, '{null_label}')" if null_label is not None else "categories"
+    return f"""tokens AS (
+    SELECT trim(tok, {WHITESPACE_SQL}) AS cat, stars, rc, divergence, quadrant, business_id
+    FROM (SELECT unnest(string_split({text}, ',')) AS tok, business_stars AS stars,
+                 business_review_count AS rc, divergence_score AS divergence, quadrant, business_id
+          FROM {source})
+)"""
+
+
+def _with_tokens(select: str, null_label: str | None = "None") -> str:
+    from reviewlens.operators.business import _with_business
+
+    return _with_business(select, _tokens_cte("enriched", null_label))
+
+
+_STATS_SELECT = (
+    "SELECT cat, count(stars) AS n_negocios, avg(stars) AS avg_stars, avg(rc) AS avg_rc, "
+    "avg(divergence) AS avg_divergence FROM tokens GROUP BY cat"
+)
+
+CATEGORY_EXPLODE_SQL = _with_tokens("SELECT cat, stars, rc, divergence FROM tokens")
+CATEGORY_STATS_SQL = _with_tokens(f"{_STATS_SELECT} ORDER BY cat")
+CATEGORY_STATS_WITHOUT_NONE_SQL = _with_tokens(f"{_STATS_SELECT} ORDER BY cat", null_label=None)
+CATEGORY_MIN_SUPPORT_SQL = _with_tokens(f"{_STATS_SELECT} HAVING count(stars) >= 50 ORDER BY cat")
+
+
+def _top_sql(metric: str, k: int) -> str:
+    return _with_tokens(
+        f"SELECT cat, n_negocios, avg_stars, avg_rc FROM ({_STATS_SELECT} HAVING count(stars) >= 50) "
+        f"WHERE {metric} IS NOT NULL ORDER BY {metric} DESC, cat LIMIT {k}"
+    )
+
+
+TOP10_CATEGORIES_BY_STARS_SQL = _top_sql("avg_stars", 10)
+TOP10_CATEGORIES_BY_VOLUME_SQL = _top_sql("avg_rc", 10)
+TOP15_CATEGORIES_BY_STARS_SQL = _top_sql("avg_stars", 15)
+TOP15_CATEGORIES_BY_VOLUME_SQL = _top_sql("avg_rc", 15)
+CATEGORY_QUADRANT_COUNTS_SQL = _with_tokens("SELECT cat, quadrant, count(*) AS n FROM tokens GROUP BY cat, quadrant")
+CATEGORY_YEARLY_REVIEWS_SQL = _with_tokens(
+    """SELECT t.cat, CAST(year(r.date) AS INTEGER) AS year, count(*) AS reviews
+    FROM reviews r JOIN tokens t ON r.business_id = t.business_id
+    WHERE r.review_id IS NOT NULL AND r.date IS NOT NULL
+    GROUP BY t.cat, year(r.date)"""
+)

@@ -159,3 +159,43 @@ def exact_quantiles(
     return interp.groupBy(key).agg(
         *[F.max(F.when(F.col("_q") == i, F.col("_value"))).alias(n) for i, n in enumerate(names)]
     )
+
+
+# Reference SQL (DuckDB) of the frequency tables and histograms, used by the tests.
+def _histogram_sql(source: str, column: str, bins: int = 50) -> str:
+    return f"""vals AS (SELECT CAST({column} AS DOUBLE) AS x FROM {source} WHERE {column} IS NOT NULL),
+hist_raw AS (SELECT min(x) AS mn, max(x) AS mx FROM vals),
+hist_bounds AS (
+    SELECT CASE WHEN mn IS NULL THEN 0.0 WHEN mn = mx THEN mn - 0.5 ELSE mn END AS lo,
+           CASE WHEN mx IS NULL THEN 1.0 WHEN mn = mx THEN mx + 0.5 ELSE mx END AS hi
+    FROM hist_raw
+),
+edges AS (
+    SELECT i AS bin, lo + i * ((hi - lo) / {bins}) AS bin_lo,
+           CASE WHEN i = {bins - 1} THEN hi ELSE lo + (i + 1) * ((hi - lo) / {bins}) END AS bin_hi
+    FROM range({bins}) AS t(i) CROSS JOIN hist_bounds
+)"""
+
+
+def _histogram_select(bins: int = 50) -> str:
+    return f"""SELECT e.bin, e.bin_lo, e.bin_hi, count(v.x) AS n
+FROM edges e LEFT JOIN vals v
+  ON v.x >= e.bin_lo AND (v.x < e.bin_hi OR (e.bin = {bins - 1} AND v.x <= e.bin_hi))
+GROUP BY e.bin, e.bin_lo, e.bin_hi ORDER BY e.bin"""
+
+
+def _business_sql(select: str, extra: str = "") -> str:
+    from reviewlens.operators.business import _with_business
+
+    return _with_business(select, extra)
+
+
+QUADRANT_COUNTS_SQL = _business_sql("SELECT quadrant, count(*) AS n FROM enriched GROUP BY quadrant ORDER BY n DESC")
+BUSINESS_STAR_DISTRIBUTION_SQL = _business_sql(
+    "SELECT business_stars, count(*) AS n FROM biz WHERE business_stars IS NOT NULL GROUP BY 1 ORDER BY 1"
+)
+REVIEW_STAR_DISTRIBUTION_SQL = _business_sql(
+    "SELECT review_stars, count(*) AS n FROM reviews WHERE review_stars IS NOT NULL GROUP BY 1 ORDER BY 1"
+)
+DIVERGENCE_HISTOGRAM_SQL = _business_sql(_histogram_select(), _histogram_sql("enriched", "divergence_score"))
+LOG_REVIEW_COUNT_HISTOGRAM_SQL = _business_sql(_histogram_select(), _histogram_sql("enriched", "log_review_count"))

@@ -73,3 +73,56 @@ def city_opportunity_summary(merged: DataFrame) -> DataFrame:
         F.avg("divergence_score").alias("avg_divergence"),
         F.avg("business_stars").alias("avg_business_stars"),
     )
+
+
+# Reference SQL (DuckDB) of the location queries, used by the tests.
+CURRENT_LOCATIONS_CTE_SQL = """current_geo AS (
+    SELECT business_id, city, state, postal_code, latitude, longitude, updated_at
+    FROM (SELECT *, row_number() OVER (PARTITION BY business_id ORDER BY updated_at DESC) AS rn
+          FROM business_geo)
+    WHERE rn = 1
+),
+merged AS (
+    SELECT e.business_id, e.business_name, e.categories, e.business_stars, e.business_review_count,
+           e.avg_review_stars, e.review_count_in_data, e.divergence_score, e.stars_norm, e.log_rc_norm,
+           e.quadrant, e.date_first, e.date_last,
+           g.city, g.state, g.postal_code, g.latitude, g.longitude
+    FROM enriched e LEFT JOIN current_geo g ON e.business_id = g.business_id
+)"""
+
+
+def _geo_sql(select: str) -> str:
+    from reviewlens.operators.business import _with_business
+
+    return _with_business(select, CURRENT_LOCATIONS_CTE_SQL)
+
+
+BUSINESS_GEO_CURRENT_SQL = (
+    "SELECT business_id, city, state, postal_code, latitude, longitude, updated_at FROM "
+    "(SELECT *, row_number() OVER (PARTITION BY business_id ORDER BY updated_at DESC) AS rn FROM business_geo) "
+    "WHERE rn = 1"
+)
+BUSINESSES_GEO_MERGE_SQL = _geo_sql("SELECT * FROM merged")
+MERGED_GEO_AUDIT_SQL = _geo_sql(
+    "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS column_name, count({c}) AS non_null_rows, count(*) - count({c}) AS missing_rows FROM merged"
+        for c in LOCATION_COLUMNS
+    )
+)
+
+
+def _city_summary_sql() -> str:
+    from reviewlens.functions.columns import WHITESPACE_SQL
+
+    return _geo_sql(
+        f"""SELECT state, city, count(*) AS businesses,
+       count(*) FILTER (WHERE quadrant = 'High Q / Low Pop (Oportunidad)') AS opportunity_businesses,
+       avg(divergence_score) AS avg_divergence, avg(business_stars) AS avg_business_stars
+FROM (SELECT upper(trim(state, {WHITESPACE_SQL})) AS state, lower(trim(city, {WHITESPACE_SQL})) AS city,
+             quadrant, divergence_score, business_stars FROM merged)
+WHERE state IS NOT NULL AND state <> '' AND city IS NOT NULL AND city <> ''
+GROUP BY state, city"""
+    )
+
+
+CITY_OPPORTUNITY_SUMMARY_SQL = _city_summary_sql()

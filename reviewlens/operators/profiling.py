@@ -223,3 +223,99 @@ def review_input_checks(tables: Sequence[tuple[str, DataFrame]]) -> DataFrame:
         out = out.unionByName(p)
     del spark
     return out
+
+
+# Reference SQL (DuckDB) of the profiling queries, used by the tests.
+def _reviews_sql(select: str, extra_ctes: str = "") -> str:
+    from reviewlens.sources.reviews import REVIEWS_CTE_SQL
+
+    extra = f",\n{extra_ctes}" if extra_ctes else ""
+    return f"WITH {REVIEWS_CTE_SQL}{extra}\n{select}"
+
+
+DATASET_OVERVIEW_SQL = _reviews_sql(
+    "SELECT count(*) AS total_reviews, count(DISTINCT business_id) AS unique_businesses, "
+    "CAST(min(date) AS DATE) AS date_min, CAST(max(date) AS DATE) AS date_max FROM reviews"
+)
+
+
+def _column_audit_sql() -> str:
+    from reviewlens.sources.reviews import REVIEW_COLUMNS
+
+    def counted(name, dtype):
+        if isinstance(dtype, T.DoubleType):
+            return f"count(CASE WHEN isnan({name}) THEN NULL ELSE {name} END) AS {name}"
+        return f"count({name}) AS {name}"
+
+    present = [name for name, _ in REVIEW_COLUMNS]
+    counts = f"counts AS (SELECT {', '.join(counted(n, t) for n, t in REVIEW_COLUMNS)} FROM reviews)"
+    rows = [
+        f"SELECT '{n}' AS column_name, {str(n in GEO_NAMES).lower()} AS expected, true AS present, "
+        f"{n} AS non_null_rows FROM counts"
+        for n in present
+    ] + [
+        f"SELECT '{n}', true, false, CAST(0 AS BIGINT) FROM counts" for n in GEO_NAMES if n not in present
+    ]
+    return _reviews_sql("\nUNION ALL\n".join(rows), counts)
+
+
+COLUMN_AUDIT_SQL = _column_audit_sql()
+
+
+def _input_checks_sql() -> str:
+    ids = """ids AS (
+    SELECT review_id FROM reviews_enriched WHERE review_id IS NOT NULL
+    UNION ALL SELECT review_id FROM reviews_legacy WHERE review_id IS NOT NULL
+),
+repeated_ids AS (SELECT review_id FROM ids GROUP BY review_id HAVING count(*) > 1)"""
+
+    def checks(table: str, text_date: bool) -> str:
+        missing_date = "date IS NULL OR date = ''" if text_date else "date IS NULL"
+        return f"""{table}_checks AS (
+    SELECT count(*) FILTER (WHERE review_id IS NULL) AS null_review_id,
+           count(*) FILTER (WHERE business_id IS NULL) AS null_business_id,
+           count(*) FILTER (WHERE {missing_date}) AS null_date,
+           count(*) FILTER (WHERE isnan(review_stars)) AS nan_stars,
+           count(*) FILTER (WHERE review_stars IS NULL) AS null_stars,
+           count(*) FILTER (WHERE NOT isnan(review_stars) AND (review_stars < 1 OR review_stars > 5))
+               AS stars_out_of_range,
+           count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS repeated_row,
+           count(*) FILTER (WHERE review_id IN (SELECT review_id FROM repeated_ids)) AS repeated_review_id
+    FROM {table}
+)"""
+
+    rows = [
+        f"SELECT '{table}' AS table_name, '{c}' AS check_name, CAST({c} AS BIGINT) AS rows FROM {table}_checks"
+        for table in ("reviews_enriched", "reviews_legacy")
+        for c in CHECK_NAMES
+    ]
+    ctes = ",\n".join([ids, checks("reviews_enriched", False), checks("reviews_legacy", True)])
+    return f"WITH {ctes}\n" + "\nUNION ALL\n".join(rows)
+
+
+REVIEW_INPUT_CHECKS_SQL = _input_checks_sql()
+
+
+def _describe_sql() -> str:
+    from reviewlens.operators.business import _with_business
+
+    long = "long AS (" + "\nUNION ALL\n".join(
+        f"SELECT '{m}' AS measure, CAST({m} AS DOUBLE) AS v FROM enriched" for m in DESCRIBE_MEASURES
+    ) + ")"
+    names = "measures AS (SELECT * FROM (VALUES " + ", ".join(
+        f"('{m}', {i})" for i, m in enumerate(DESCRIBE_MEASURES)
+    ) + ") AS t(measure, pos))"
+
+    def rnd(expr):
+        return f"round_even(({expr}) * 100, 0) / 100 + 0.0"
+
+    select = f"""SELECT m.measure, count(l.v) AS n, {rnd('avg(l.v)')} AS mean, {rnd('stddev_samp(l.v)')} AS std,
+       {rnd('min(l.v)')} AS min, {rnd('quantile_cont(l.v, 0.25)')} AS p25,
+       {rnd('quantile_cont(l.v, 0.5)')} AS p50, {rnd('quantile_cont(l.v, 0.75)')} AS p75,
+       {rnd('max(l.v)')} AS max
+FROM measures m LEFT JOIN long l ON m.measure = l.measure
+GROUP BY m.measure, m.pos ORDER BY m.pos"""
+    return _with_business(select, f"{long},\n{names}")
+
+
+BUSINESS_DESCRIBE_SQL = _describe_sql()

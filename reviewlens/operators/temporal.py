@@ -64,3 +64,33 @@ LITE_COLUMNS = (
 def reviews_lite(reviews: DataFrame) -> DataFrame:
     """Every review row without its text: ids, stars, votes, date and year."""
     return reviews.select(*LITE_COLUMNS[:-1], F.year("date").cast("int").alias("year"))
+
+
+# Reference SQL (DuckDB) of the calendar queries, used by the tests.
+def _with_reviews(select: str) -> str:
+    from reviewlens.sources.reviews import REVIEWS_CTE_SQL
+
+    return f"WITH {REVIEWS_CTE_SQL}\n{select}"
+
+
+REVIEW_CALENDAR_SQL = _with_reviews(
+    "SELECT review_id, date, CAST(year(date) AS INTEGER) AS year, "
+    "CAST(date_trunc('month', date) AS DATE) AS month FROM reviews"
+)
+YEARLY_REVIEWS_SQL = _with_reviews(
+    "SELECT CAST(year(date) AS INTEGER) AS year, count(review_id) AS reviews FROM reviews "
+    "WHERE date IS NOT NULL GROUP BY 1 ORDER BY 1"
+)
+YEARLY_PERIOD_FLAG_SQL = _with_reviews(
+    "SELECT CAST(year(date) AS INTEGER) AS year, count(review_id) AS reviews, "
+    "year(date) BETWEEN 2020 AND 2021 AS in_period FROM reviews "
+    "WHERE date IS NOT NULL GROUP BY 1, 3 ORDER BY 1"
+)
+MONTHLY_REVIEWS_SQL = _with_reviews(
+    "SELECT CAST(date_trunc('month', date) AS DATE) AS date, count(review_id) AS reviews, "
+    "avg(review_stars) AS avg_stars FROM reviews WHERE date IS NOT NULL GROUP BY 1 ORDER BY 1"
+)
+REVIEWS_LITE_SQL = _with_reviews(
+    "SELECT review_id, business_id, user_id, review_stars, review_useful, review_funny, review_cool, "
+    "date, CAST(year(date) AS INTEGER) AS year FROM reviews"
+)

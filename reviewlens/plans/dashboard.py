@@ -161,3 +161,18 @@ def write_dashboard(reviews: DataFrame, folder: str, minimum_support: int = 50)
 def dashboard_export_run(spark: SparkSession, root: str, folder: str) -> DataFrame:
     """The whole dashboard job over the review exports in ``root``."""
     return write_dashboard(TableSet(root).reviews(spark), folder)
+
+
+def _dashboard_counts_sql() -> str:
+    from reviewlens.operators.business import _with_business
+    from reviewlens.operators.categories import _tokens_cte
+
+    select = f"""SELECT '{BUSINESSES_FILE}' AS output, (SELECT count(*) FROM enriched) AS rows
+UNION ALL SELECT '{MONTHLY_FILE}', (SELECT count(DISTINCT date_trunc('month', date)) FROM reviews WHERE date IS NOT NULL)
+UNION ALL SELECT '{CATEGORIES_FILE}', (SELECT count(*) FROM (SELECT cat FROM tokens GROUP BY cat HAVING count(stars) >= 50))
+UNION ALL SELECT '{REVIEWS_FILE}', (SELECT count(*) FROM reviews)"""
+    return _with_business(select, _tokens_cte("enriched"))
+
+
+# Reference SQL (DuckDB) of the rows the dashboard job writes, used by the tests.
+DASHBOARD_EXPORT_RUN_SQL = _dashboard_counts_sql()

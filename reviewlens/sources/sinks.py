@@ -30,13 +30,16 @@ CSV_OPTIONS = {
     "lineSep": "\n",
 }
 
+# The reader's null marker is a control character that the writer never emits
+# alone: an unquoted empty field then reads as null and a quoted empty field
+# ("") as empty text, so both survive the round trip.
 _READ_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
     "emptyValue": "",
-    "nullValue": "",
+    "nullValue": "\u0000",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
@@ -60,7 +63,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read an extract written by ``write_csv`` back with an explicit schema.
 
-    Empty quoted fields read as empty text and empty unquoted fields as null,
+    Quoted empty fields read as empty text and unquoted empty fields as null,
     so both survive the round trip.
     """
     return spark.read.schema(schema).options(**_READ_OPTIONS).csv(path)
