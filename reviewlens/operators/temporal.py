@@ -38,16 +38,24 @@ def flag_period(yearly: DataFrame, first: int = 2020, last: int = 2021) -> DataF
     return yearly.withColumn("in_period", F.col("year").between(first, last))
 
 
-def monthly_reviews(reviews: DataFrame) -> DataFrame:
-    """Review count and mean review stars per month, ordered by month."""
+def monthly_counts(reviews: DataFrame) -> DataFrame:
+    """Review count and mean review stars per month, in no particular order.
+
+    Both aggregates have partial forms, so each input partition sends one row
+    per month to the shuffle; the same plan runs as a streaming aggregation.
+    """
     return (
         reviews.where(F.col("date").isNotNull())
         .groupBy(month_start("date").alias("date"))
         .agg(F.count("review_id").alias("reviews"), F.avg("review_stars").alias("avg_stars"))
-        .orderBy("date")
     )
 
 
+def monthly_reviews(reviews: DataFrame) -> DataFrame:
+    """Review count and mean review stars per month, ordered by month."""
+    return monthly_counts(reviews).orderBy("date")
+
+
 LITE_COLUMNS = (
     "review_id",
     "business_id",

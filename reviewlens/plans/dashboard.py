@@ -126,6 +126,34 @@ def slim_reviews(reviews: DataFrame) -> DataFrame:
     return reviews.select(*keep)
 
 
+def write_extracts(
+    enriched: DataFrame, monthly: DataFrame, cats: DataFrame, lite: DataFrame, folder: str, review_rows: int
+) -> list[tuple[str, int]]:
+    """Write the four dashboard files into ``folder``; return (file, data rows) per file.
+
+    ``enriched``, ``monthly`` and ``cats`` are read more than once (counted,
+    then written), so callers pass persisted or checkpointed tables.
+    """
+    counts = [
+        (BUSINESSES_FILE, enriched.count()),
+        (MONTHLY_FILE, monthly.count()),
+        (CATEGORIES_FILE, cats.count()),
+        (REVIEWS_FILE, review_rows),
+    ]
+    export_businesses_csv(enriched, folder)
+    export_monthly_csv(monthly, folder)
+    export_categories_csv(cats, folder)
+    export_reviews_csv(lite, folder)
+    return counts
+
+
+def category_extract(enriched: DataFrame, minimum_support: int = 50) -> DataFrame:
+    """Category statistics of the scored businesses, kept at ``minimum_support`` businesses."""
+    return categories.with_min_support(
+        categories.category_stats(categories.explode_categories(enriched)), minimum_support
+    )
+
+
 def write_dashboard(reviews: DataFrame, folder: str, minimum_support: int = 50) -> DataFrame:
     """Compute the dashboard from ``reviews`` and write its four CSV files into ``folder``.
 
@@ -138,19 +166,8 @@ def write_dashboard(reviews: DataFrame, folder: str, minimum_support: int = 50)
         review_rows = slim.count()
         enriched = business.businesses_enriched(business.business_rollup(slim)).checkpoint(eager=True)
         monthly = temporal.monthly_reviews(slim).persist(StorageLevel.MEMORY_AND_DISK)
-        cats = categories.with_min_support(
-            categories.category_stats(categories.explode_categories(enriched)), minimum_support
-        ).persist(StorageLevel.MEMORY_AND_DISK)
-        counts = [
-            (BUSINESSES_FILE, enriched.count()),
-            (MONTHLY_FILE, monthly.count()),
-            (CATEGORIES_FILE, cats.count()),
-            (REVIEWS_FILE, review_rows),
-        ]
-        export_businesses_csv(enriched, folder)
-        export_monthly_csv(monthly, folder)
-        export_categories_csv(cats, folder)
-        export_reviews_csv(temporal.reviews_lite(slim), folder)
+        cats = category_extract(enriched, minimum_support).persist(StorageLevel.MEMORY_AND_DISK)
+        counts = write_extracts(enriched, monthly, cats, temporal.reviews_lite(slim), folder, review_rows)
         monthly.unpersist()
         cats.unpersist()
     finally:

@@ -60,16 +60,14 @@ def parse_review_date(c: Column, source_type: T.DataType) -> Column:
     )
 
 
-def read_review_table(spark: SparkSession, paths: str | Sequence[str], source: int) -> DataFrame:
-    """Read one review export (one or more Parquet files or globs).
+def align_review_columns(raw: DataFrame, source: int) -> DataFrame:
+    """Bring one review export, batch or stream, to the aligned review columns.
 
-    The result has the aligned review columns plus ``ORDER_COLUMN``, a struct of
-    (source, file path, row index) that orders rows by export, then file name,
-    then position in the file.
+    Absent columns become typed nulls, numbers widen, NaN stars become null and
+    dates are parsed.  ``ORDER_COLUMN`` is a struct of (source, file path, row
+    index) that orders rows by export, then file name, then position in the
+    file; it comes from the scan's hidden metadata, so it costs no shuffle.
     """
-    if isinstance(paths, str):
-        paths = [paths]
-    raw = spark.read.parquet(*paths)
     present = {f.name: f.dataType for f in raw.schema.fields}
     cols = []
     for name, dtype in REVIEW_COLUMNS:
@@ -89,6 +87,13 @@ def read_review_table(spark: SparkSession, paths: str | Sequence[str], source: i
     return raw.select(*cols, order.alias(ORDER_COLUMN))
 
 
+def read_review_table(spark: SparkSession, paths: str | Sequence[str], source: int) -> DataFrame:
+    """Read one review export (one or more Parquet files or globs), aligned."""
+    if isinstance(paths, str):
+        paths = [paths]
+    return align_review_columns(spark.read.parquet(*paths), source)
+
+
 def align_review_parts(parts: Sequence[DataFrame]) -> DataFrame:
     """Append review tables by column name, filling absent columns with null."""
     out = parts[0]

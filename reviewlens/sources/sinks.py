@@ -9,8 +9,6 @@ parallel; small summaries are first coalesced to a single part.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -67,58 +65,3 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     so both survive the round trip.
     """
     return spark.read.schema(schema).options(**_READ_OPTIONS).csv(path)
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def staging_path(spark: SparkSession, folder: str) -> str:
-    """A fresh, unused folder name under ``folder`` for one run's staged output."""
-    return f"{folder.rstrip('/')}/_staging-{uuid.uuid4().hex}"
-
-
-def publish_directory(spark: SparkSession, staged: str, target: str) -> None:
-    """Move a fully written ``staged`` output into place as ``target``.
-
-    An earlier output at ``target`` is replaced.  The switch is a metadata
-    rename on the file system, so readers never see a half-written extract.
-    """
-    fs, src = _fs(spark, staged)
-    _, dst = _fs(spark, target)
-    if fs.exists(dst):
-        fs.delete(dst, True)
-    parent = dst.getParent()
-    if parent is not None and not fs.exists(parent):
-        fs.mkdirs(parent)
-    if not fs.rename(src, dst):
-        raise OSError(f"could not move {staged} to {target}")
-
-
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Remove a staging folder that this run created."""
-    fs, p = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
-def list_files(spark: SparkSession, pattern: str) -> list[str]:
-    """Paths of the data files matching a glob, in file-name order.
-
-    Only file names are listed (on the Spark driver, as Spark itself does when
-    planning a scan); no data is read.
-    """
-    fs, p = _fs(spark, pattern)
-    statuses = fs.globStatus(p)
-    out = []
-    for st in statuses or []:
-        if st.isDirectory():
-            for child in fs.listStatus(st.getPath()):
-                name = child.getPath().getName()
-                if child.isFile() and not name.startswith(("_", ".")):
-                    out.append(child.getPath().toString())
-        else:
-            out.append(st.getPath().toString())
-    return sorted(out)

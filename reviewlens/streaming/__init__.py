@@ -1 +1,29 @@
-"""Structured Streaming versions of the rollups, for review and location files that keep arriving."""
+"""Streaming jobs: the monthly series, business rollup, current locations and
+dashboard kept current as review and location files land.
+
+Every job reads files with Structured Streaming's file source and keeps its
+progress in a checkpoint folder, so a stop and restart neither loses nor
+repeats input.
+"""
+
+from reviewlens.streaming.locations import business_geo_upsert, read_location_table
+from reviewlens.streaming.monthly import monthly_reviews_stream, read_monthly_table
+from reviewlens.streaming.refresh import current_dashboard, dashboard_incremental_refresh, published_counts
+from reviewlens.streaming.rollup import business_rollup_stream, read_business_table
+from reviewlens.streaming.sources import geo_stream, review_stream
+from reviewlens.streaming.versions import VersionedTable
+
+__all__ = [
+    "VersionedTable",
+    "business_geo_upsert",
+    "business_rollup_stream",
+    "current_dashboard",
+    "dashboard_incremental_refresh",
+    "geo_stream",
+    "monthly_reviews_stream",
+    "published_counts",
+    "read_business_table",
+    "read_location_table",
+    "read_monthly_table",
+    "review_stream",
+]
