@@ -244,7 +244,7 @@ def _column_audit_sql() -> str:
 
     def counted(name, dtype):
         if isinstance(dtype, T.DoubleType):
-            return f"count(CASE WHEN isnan({name}) THEN NULL ELSE {name} END) AS {name}"
+            return f"count(CASE WHEN isnan(CAST(CAST({name} AS VARCHAR) AS DOUBLE)) THEN NULL ELSE {name} END) AS {name}"
         return f"count({name}) AS {name}"
 
     present = [name for name, _ in REVIEW_COLUMNS]
@@ -275,9 +275,9 @@ repeated_ids AS (SELECT review_id FROM ids GROUP BY review_id HAVING count(*) >
     SELECT count(*) FILTER (WHERE review_id IS NULL) AS null_review_id,
            count(*) FILTER (WHERE business_id IS NULL) AS null_business_id,
            count(*) FILTER (WHERE {missing_date}) AS null_date,
-           count(*) FILTER (WHERE isnan(review_stars)) AS nan_stars,
+           count(*) FILTER (WHERE isnan(CAST(CAST(review_stars AS VARCHAR) AS DOUBLE))) AS nan_stars,
            count(*) FILTER (WHERE review_stars IS NULL) AS null_stars,
-           count(*) FILTER (WHERE NOT isnan(review_stars) AND (review_stars < 1 OR review_stars > 5))
+           count(*) FILTER (WHERE NOT isnan(CAST(CAST(review_stars AS VARCHAR) AS DOUBLE)) AND (review_stars < 1 OR review_stars > 5))
                AS stars_out_of_range,
            count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS repeated_row,
            count(*) FILTER (WHERE review_id IN (SELECT review_id FROM repeated_ids)) AS repeated_review_id

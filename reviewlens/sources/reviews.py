@@ -129,29 +129,31 @@ def review_columns(df: DataFrame) -> DataFrame:
 # Reference SQL (DuckDB) of the aligned review table, used by the tests to check
 # the Spark operators: a CTE named ``reviews`` over the raw tables
 # ``reviews_enriched`` and ``reviews_legacy``; ``ord`` is the input order.
+# NaN is tested on the value's text form: DuckDB folds a plain ``isnan`` of a
+# Parquet column to false when the file statistics record no NaN.
 REVIEWS_CTE_SQL = """
 reviews AS (
     SELECT review_id, business_id, user_id,
-           CASE WHEN isnan(review_stars) THEN NULL ELSE review_stars END AS review_stars,
+           CASE WHEN isnan(CAST(CAST(review_stars AS VARCHAR) AS DOUBLE)) THEN NULL ELSE review_stars END AS review_stars,
            CAST(review_useful AS DOUBLE) AS review_useful,
            CAST(review_funny AS DOUBLE) AS review_funny,
            review_cool,
            CAST(date AS TIMESTAMP) AS date,
            text, business_name, categories,
-           CASE WHEN isnan(business_stars) THEN NULL ELSE business_stars END AS business_stars,
+           CASE WHEN isnan(CAST(CAST(business_stars AS VARCHAR) AS DOUBLE)) THEN NULL ELSE business_stars END AS business_stars,
            business_review_count,
            row_number() OVER () AS ord
     FROM reviews_enriched
     UNION ALL
     SELECT review_id, business_id, user_id,
-           CASE WHEN isnan(review_stars) THEN NULL ELSE review_stars END,
+           CASE WHEN isnan(CAST(CAST(review_stars AS VARCHAR) AS DOUBLE)) THEN NULL ELSE review_stars END,
            CAST(review_useful AS DOUBLE),
            CAST(review_funny AS DOUBLE),
            CAST(NULL AS BIGINT),
            CASE WHEN date IS NULL OR date = '' THEN NULL
                 ELSE strptime(date, '%Y-%m-%d %H:%M:%S') END,
            CAST(NULL AS VARCHAR), business_name, categories,
-           CASE WHEN isnan(business_stars) THEN NULL ELSE business_stars END,
+           CASE WHEN isnan(CAST(CAST(business_stars AS VARCHAR) AS DOUBLE)) THEN NULL ELSE business_stars END,
            business_review_count,
            10000000000000 + row_number() OVER ()
     FROM reviews_legacy

@@ -68,7 +68,7 @@ WRITING_CASES = {
     "dashboard_export_run": (jobs.dashboard_export_run, dashboard.DASHBOARD_EXPORT_RUN_SQL),
 }
 
-FOLDERS = ["sf0.01", "odd"]
+FOLDERS = ["sf0.001", "sf0.01", "odd"]
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
