@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.operators import business, categories, distributions, geo, profiling, temporal
 from reviewlens.plans import dashboard
-from reviewlens.plans.storage import new_run_folder
+from reviewlens.plans.storage import materialized, new_run_folder
 from reviewlens.sources.reviews import review_columns
 from reviewlens.sources.tables import TableSet
 
@@ -60,7 +60,10 @@ def businesses_enriched(spark: SparkSession, root: str) -> DataFrame:
 
 
 def business_describe(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.describe(businesses_enriched(spark, root))
+    # The moments, the distinct values and the per-measure totals all read the
+    # business measures; computing them once keeps the review rollup to one pass.
+    measures = businesses_enriched(spark, root).select(*profiling.DESCRIBE_MEASURES)
+    return profiling.describe(materialized(measures))
 
 
 def business_describe_approx(spark: SparkSession, root: str) -> DataFrame:

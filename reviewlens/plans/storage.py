@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,3 +30,13 @@ def shared_folder(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, prefix: str) -> str:
     """A fresh, unused folder name under the shared folder for one run."""
     return f"{shared_folder(spark)}/{prefix}-{uuid.uuid4().hex}"
+
+
+def materialized(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to the shared folder, lineage cut.
+
+    For a table that several branches of one plan read: they then read the
+    written rows instead of each recomputing them from the input.
+    """
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
