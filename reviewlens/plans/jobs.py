@@ -17,25 +17,29 @@ from reviewlens.sources.reviews import review_columns
 from reviewlens.sources.tables import TableSet
 
 
-def reviews(spark: SparkSession, root: str) -> DataFrame:
-    """All review rows of both exports, aligned, with the hidden input-order key."""
-    return TableSet(root).reviews(spark)
+def reviews(spark: SparkSession, root: str, keep_order: bool = True) -> DataFrame:
+    """All review rows of both exports, aligned.
+
+    ``keep_order`` attaches the hidden input-order key, which only the jobs
+    that pick a business's first known values need.
+    """
+    return TableSet(root).reviews(spark, keep_order)
 
 
 def load_review_parts(spark: SparkSession, root: str) -> DataFrame:
-    return review_columns(reviews(spark, root))
+    return review_columns(reviews(spark, root, keep_order=False))
 
 
 def review_calendar(spark: SparkSession, root: str) -> DataFrame:
-    return temporal.review_calendar(reviews(spark, root))
+    return temporal.review_calendar(reviews(spark, root, keep_order=False))
 
 
 def dataset_overview(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.dataset_overview(reviews(spark, root))
+    return profiling.dataset_overview(reviews(spark, root, keep_order=False))
 
 
 def column_audit(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.column_audit(review_columns(reviews(spark, root)))
+    return profiling.column_audit(review_columns(reviews(spark, root, keep_order=False)))
 
 
 def review_input_checks(spark: SparkSession, root: str) -> DataFrame:
@@ -87,7 +91,7 @@ def top_opportunity_businesses(spark: SparkSession, root: str, k: int = 20) -> D
 
 
 def business_attribute_conflicts(spark: SparkSession, root: str) -> DataFrame:
-    return business.attribute_conflicts(reviews(spark, root))
+    return business.attribute_conflicts(reviews(spark, root, keep_order=False))
 
 
 def business_star_distribution(spark: SparkSession, root: str) -> DataFrame:
@@ -95,7 +99,7 @@ def business_star_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 
 def review_star_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return distributions.value_counts(reviews(spark, root), "review_stars", order="value")
+    return distributions.value_counts(reviews(spark, root, keep_order=False), "review_stars", order="value")
 
 
 def divergence_histogram(spark: SparkSession, root: str, bins: int = 50) -> DataFrame:
@@ -144,8 +148,7 @@ def category_quadrant_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_yearly_reviews(spark: SparkSession, root: str) -> DataFrame:
-    rev = reviews(spark, root)
-    return categories.category_yearly_reviews(rev, business.business_rollup(rev))
+    return categories.category_yearly_reviews(reviews(spark, root, keep_order=False), business_rollup(spark, root))
 
 
 def business_geo_current(spark: SparkSession, root: str) -> DataFrame:
@@ -171,7 +174,7 @@ def city_opportunity_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def yearly_reviews(spark: SparkSession, root: str) -> DataFrame:
-    return temporal.yearly_reviews(reviews(spark, root))
+    return temporal.yearly_reviews(reviews(spark, root, keep_order=False))
 
 
 def yearly_period_flag(spark: SparkSession, root: str, first: int = 2020, last: int = 2021) -> DataFrame:
@@ -179,11 +182,11 @@ def yearly_period_flag(spark: SparkSession, root: str, first: int = 2020, last:
 
 
 def monthly_reviews(spark: SparkSession, root: str) -> DataFrame:
-    return temporal.monthly_reviews(reviews(spark, root))
+    return temporal.monthly_reviews(reviews(spark, root, keep_order=False))
 
 
 def reviews_lite(spark: SparkSession, root: str) -> DataFrame:
-    return temporal.reviews_lite(reviews(spark, root))
+    return temporal.reviews_lite(reviews(spark, root, keep_order=False))
 
 
 def export_businesses_csv(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:

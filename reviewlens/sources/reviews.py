@@ -60,13 +60,16 @@ def parse_review_date(c: Column, source_type: T.DataType) -> Column:
     )
 
 
-def align_review_columns(raw: DataFrame, source: int) -> DataFrame:
+def align_review_columns(raw: DataFrame, source: int, with_order: bool = True) -> DataFrame:
     """Bring one review export, batch or stream, to the aligned review columns.
 
     Absent columns become typed nulls, numbers widen, NaN stars become null and
-    dates are parsed.  ``ORDER_COLUMN`` is a struct of (source, file path, row
-    index) that orders rows by export, then file name, then position in the
-    file; it comes from the scan's hidden metadata, so it costs no shuffle.
+    dates are parsed.  With ``with_order``, ``ORDER_COLUMN`` is a struct of
+    (source, file path, row index) that orders rows by export, then file name,
+    then position in the file; it comes from the scan's hidden metadata, so it
+    costs no shuffle.  Once a plan refers to that metadata the scan reads it
+    even where the column is later dropped, so jobs that never pick a first
+    value leave it out.
     """
     present = {f.name: f.dataType for f in raw.schema.fields}
     cols = []
@@ -79,6 +82,8 @@ def align_review_columns(raw: DataFrame, source: int) -> DataFrame:
             cols.append(nan_to_null(F.col(name).cast(dtype)).alias(name))
         else:
             cols.append(F.col(name).cast(dtype).alias(name))
+    if not with_order:
+        return raw.select(*cols)
     order = F.struct(
         F.lit(source).alias("source"),
         F.col("_metadata.file_path").alias("file"),
@@ -87,11 +92,13 @@ def align_review_columns(raw: DataFrame, source: int) -> DataFrame:
     return raw.select(*cols, order.alias(ORDER_COLUMN))
 
 
-def read_review_table(spark: SparkSession, paths: str | Sequence[str], source: int) -> DataFrame:
+def read_review_table(
+    spark: SparkSession, paths: str | Sequence[str], source: int, with_order: bool = True
+) -> DataFrame:
     """Read one review export (one or more Parquet files or globs), aligned."""
     if isinstance(paths, str):
         paths = [paths]
-    return align_review_columns(spark.read.parquet(*paths), source)
+    return align_review_columns(spark.read.parquet(*paths), source, with_order)
 
 
 def align_review_parts(parts: Sequence[DataFrame]) -> DataFrame:
@@ -111,14 +118,11 @@ def load_review_parts(
 
     ``exports`` lists the exports, earliest first; each is a path, glob or list
     of paths.  Every input row is kept, including repeated rows.  With
-    ``keep_order`` the hidden ``ORDER_COLUMN`` is kept for operators that pick
-    the first known value; it is pruned away by Spark when unused.
+    ``keep_order`` the hidden ``ORDER_COLUMN`` is attached for operators that
+    pick the first known value.
     """
-    parts = [read_review_table(spark, p, i) for i, p in enumerate(exports)]
-    out = align_review_parts(parts)
-    if not keep_order:
-        out = out.drop(ORDER_COLUMN)
-    return out
+    parts = [read_review_table(spark, p, i, keep_order) for i, p in enumerate(exports)]
+    return align_review_parts(parts)
 
 
 def review_columns(df: DataFrame) -> DataFrame:

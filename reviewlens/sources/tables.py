@@ -27,8 +27,8 @@ class TableSet:
         """Review exports in input order: the current export, then the legacy one."""
         return [self.path(self.enriched), self.path(self.legacy)]
 
-    def reviews(self, spark: SparkSession) -> DataFrame:
-        return load_review_parts(spark, self.review_exports)
+    def reviews(self, spark: SparkSession, keep_order: bool = True) -> DataFrame:
+        return load_review_parts(spark, self.review_exports, keep_order)
 
     def business_geo(self, spark: SparkSession) -> DataFrame:
         return load_business_geo(spark, self.path(self.geo))
