@@ -15,7 +15,7 @@ idempotent without a transactional table format:
 
 Only folder names are listed on the Spark driver; rows never pass through it.
 Older versions written by the same object in the same run are removed once two
-newer ones are committed; nothing else is ever deleted.
+newer version numbers are committed; nothing else is ever deleted.
 """
 
 from __future__ import annotations
@@ -61,7 +61,7 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.keep = keep
-        self._written: list[str] = []
+        self._written: list[tuple[int, str]] = []
 
     def committed(self) -> dict[int, str]:
         """Committed versions: version number to folder."""
@@ -97,14 +97,24 @@ class VersionedTable:
         folder = f"{self.root}/v={version:012d}-{uuid.uuid4().hex}"
         rows.write.parquet(folder)
         touch(self.spark, f"{folder}/{MARKER}")
-        self._written.append(folder)
+        self._written.append((version, folder))
         self._drop_own_old_versions()
         return folder
 
     def _drop_own_old_versions(self) -> None:
-        if self.keep is None or len(self._written) <= self.keep:
+        """Remove this object's folders of all but its ``keep`` newest version numbers.
+
+        Counting version numbers, not writes, keeps the base of a replayed
+        batch: every attempt of version ``n`` reads the version below ``n``.
+        """
+        if self.keep is None:
+            return
+        numbers = sorted({n for n, _ in self._written})
+        if len(numbers) <= self.keep:
             return
-        for folder in self._written[: -self.keep]:
-            fs, p = _hadoop_path(self.spark, folder)
-            fs.delete(p, True)
-        self._written = self._written[-self.keep :]
+        oldest_kept = numbers[-self.keep]
+        for n, folder in self._written:
+            if n < oldest_kept:
+                fs, p = _hadoop_path(self.spark, folder)
+                fs.delete(p, True)
+        self._written = [(n, f) for n, f in self._written if n >= oldest_kept]
