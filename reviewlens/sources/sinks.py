@@ -48,14 +48,16 @@ _READ_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write ``df`` as CSV with a header at ``path``, replacing earlier output.
+    """Write ``df`` as CSV with a header into the new folder ``path``.
 
-    ``single_file`` coalesces to one part first; use it only for small,
-    already-sorted summaries, because it funnels the write through one task.
+    The write fails if ``path`` already exists: earlier output is never
+    removed, so every run writes into a fresh folder.  ``single_file``
+    coalesces to one part first; use it only for small, already-sorted
+    summaries, because it funnels the write through one task.
     """
     if single_file:
         df = df.coalesce(1)
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
