@@ -1,23 +1,25 @@
-"""The dashboard export: load reviews once, score businesses, rank categories,
-build the monthly series and write four CSV files.
-
-The review exports are read once: a projection without the review text (the
-bulk of the bytes) is persisted and feeds the business rollup, the monthly
-series and the light review extract.  Counting it first parses every date, so
-a malformed date fails the job before any file is written.  The business table
-is small next to the reviews (one row per business) and is checkpointed to the
-shared folder, which cuts its lineage and lets the category and business
-extracts reuse it.
+"""The dashboard export: score businesses, rank categories, build the monthly
+series and write four CSV files.
+
+The business rollup runs first, over every review row, and is written to the
+shared folder.  It parses every date, so a malformed date fails the job before
+any dashboard file is written.  The rollup and the scored businesses hold one
+row per business, small next to the reviews, and the scores, the category
+ranking and the business file all read these written tables.  The reviews
+themselves are never cached.  The monthly series and the light review extract
+each scan the Parquet exports again, reading only the columns they use, and
+the extract counts its rows while it is written.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewlens.operators import business, categories, temporal
 from reviewlens.operators.categories import CATEGORY_STATS_COLUMNS
+from reviewlens.plans.storage import materialized
 from reviewlens.sources.reviews import ORDER_COLUMN, REVIEW_COLUMNS
 from reviewlens.sources.sinks import read_csv, write_csv
 from reviewlens.sources.tables import TableSet
@@ -127,24 +129,34 @@ def slim_reviews(reviews: DataFrame) -> DataFrame:
 
 
 def write_extracts(
-    enriched: DataFrame, monthly: DataFrame, cats: DataFrame, lite: DataFrame, folder: str, review_rows: int
+    enriched: DataFrame,
+    monthly: DataFrame,
+    cats: DataFrame,
+    lite: DataFrame,
+    folder: str,
+    review_rows: int | None = None,
 ) -> list[tuple[str, int]]:
     """Write the four dashboard files into ``folder``; return (file, data rows) per file.
 
-    ``enriched``, ``monthly`` and ``cats`` are read more than once (counted,
-    then written), so callers pass persisted or checkpointed tables.
+    ``enriched``, ``monthly`` and ``cats`` are read twice (counted, then
+    written), so callers pass written or persisted tables.  The light review
+    extract is counted while it is written, unless ``review_rows`` is given.
     """
     counts = [
         (BUSINESSES_FILE, enriched.count()),
         (MONTHLY_FILE, monthly.count()),
         (CATEGORIES_FILE, cats.count()),
-        (REVIEWS_FILE, review_rows),
     ]
     export_businesses_csv(enriched, folder)
     export_monthly_csv(monthly, folder)
     export_categories_csv(cats, folder)
-    export_reviews_csv(lite, folder)
-    return counts
+    if review_rows is None:
+        written = Observation("reviews_lite")
+        export_reviews_csv(lite.observe(written, F.count(F.lit(1)).alias("rows")), folder)
+        review_rows = written.get["rows"]
+    else:
+        export_reviews_csv(lite, folder)
+    return counts + [(REVIEWS_FILE, review_rows)]
 
 
 def category_extract(enriched: DataFrame, minimum_support: int = 50) -> DataFrame:
@@ -155,23 +167,16 @@ def category_extract(enriched: DataFrame, minimum_support: int = 50) -> DataFram
 
 
 def write_dashboard(reviews: DataFrame, folder: str, minimum_support: int = 50) -> DataFrame:
-    """Compute the dashboard from ``reviews`` and write its four CSV files into ``folder``.
+    """Compute the dashboard from ``reviews`` and write its four CSV files into the new folder ``folder``.
 
     Returns one row per written file with the number of data rows written.
-    Earlier files of the same names are replaced.
     """
     spark = reviews.sparkSession
-    slim = slim_reviews(reviews).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        review_rows = slim.count()
-        enriched = business.businesses_enriched(business.business_rollup(slim)).checkpoint(eager=True)
-        monthly = temporal.monthly_reviews(slim).persist(StorageLevel.MEMORY_AND_DISK)
-        cats = category_extract(enriched, minimum_support).persist(StorageLevel.MEMORY_AND_DISK)
-        counts = write_extracts(enriched, monthly, cats, temporal.reviews_lite(slim), folder, review_rows)
-        monthly.unpersist()
-        cats.unpersist()
-    finally:
-        slim.unpersist()
+    rollup = materialized(business.business_rollup(reviews), "businesses")
+    enriched = materialized(business.businesses_enriched(rollup), "enriched")
+    monthly = materialized(temporal.monthly_reviews(reviews), "monthly")
+    cats = materialized(category_extract(enriched, minimum_support), "categories")
+    counts = write_extracts(enriched, monthly, cats, temporal.reviews_lite(reviews), folder)
     return spark.createDataFrame(counts, "output string, rows bigint")
 
 

@@ -8,11 +8,12 @@ Jobs that write files also take the folder to write into.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.operators import business, categories, distributions, geo, profiling, temporal
 from reviewlens.plans import dashboard
-from reviewlens.plans.storage import materialized, new_run_folder
+from reviewlens.plans.storage import new_run_folder
 from reviewlens.sources.reviews import review_columns
 from reviewlens.sources.tables import TableSet
 
@@ -55,19 +56,32 @@ def business_rollup(spark: SparkSession, root: str) -> DataFrame:
     return business.business_rollup(reviews(spark, root))
 
 
+def rollup_base(spark: SparkSession, root: str) -> DataFrame:
+    """The business rollup, kept by the executors once computed.
+
+    Scoring reads the businesses twice, for the rows and for the global
+    bounds, and the two branches prune different columns, so Spark could not
+    reuse one shuffle for both.  Persisting the rollup (one row per business,
+    small next to the reviews) keeps the pass over all reviews to one; a lost
+    executor's part is recomputed from the reviews.  The same plan built again
+    finds the same cached rows.
+    """
+    return business_rollup(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def business_scores(spark: SparkSession, root: str) -> DataFrame:
-    return business.business_scores(business_rollup(spark, root))
+    return business.business_scores(rollup_base(spark, root))
 
 
 def businesses_enriched(spark: SparkSession, root: str) -> DataFrame:
-    return business.businesses_enriched(business_rollup(spark, root))
+    return business.businesses_enriched(rollup_base(spark, root))
 
 
 def business_describe(spark: SparkSession, root: str) -> DataFrame:
     # The moments, the distinct values and the per-measure totals all read the
     # business measures; computing them once keeps the review rollup to one pass.
     measures = businesses_enriched(spark, root).select(*profiling.DESCRIBE_MEASURES)
-    return profiling.describe(materialized(measures))
+    return profiling.describe(measures.persist(StorageLevel.MEMORY_AND_DISK))
 
 
 def business_describe_approx(spark: SparkSession, root: str) -> DataFrame:

@@ -32,11 +32,18 @@ def new_run_folder(spark: SparkSession, prefix: str) -> str:
     return f"{shared_folder(spark)}/{prefix}-{uuid.uuid4().hex}"
 
 
-def materialized(df: DataFrame) -> DataFrame:
-    """``df`` computed once and written to the shared folder, lineage cut.
+def materialized(df: DataFrame, name: str = "table") -> DataFrame:
+    """``df`` computed once, written as Parquet to a new folder under the shared folder, and read back.
 
     For a table that several branches of one plan read: they then read the
-    written rows instead of each recomputing them from the input.
+    written rows instead of each recomputing them from the input.  Unlike an
+    RDD checkpoint, which computes the plan a second time to write it, this
+    runs the plan once, and later reads prune columns and push filters like
+    any Parquet scan.  The folder outlives the returned DataFrame, which reads
+    it lazily; it sits in the session's checkpoint folder with the rest of the
+    session's intermediate data.
     """
-    shared_folder(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    folder = new_run_folder(spark, name)
+    df.write.parquet(folder)
+    return spark.read.parquet(folder)
