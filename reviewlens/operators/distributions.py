@@ -90,12 +90,36 @@ def exact_quantiles(
     value: str,
     probs: Sequence[float],
     names: Sequence[str] | None = None,
+    max_group_values: int = 1_000_000,
 ) -> DataFrame:
     """Exact quantiles of ``value`` per ``key`` with linear interpolation.
 
     For ``n`` values the quantile ``q`` sits at rank ``h = q * (n - 1)`` and is
     interpolated between the values at ranks ``floor(h)`` and ``ceil(h)``.
 
+    Values are first counted per (key, value).  When no key has more than
+    ``max_group_values`` distinct values, Spark's exact ``percentile`` runs
+    over those counts as frequencies; its buffer per key holds at most that
+    many entries.  Larger keys take ``ranked_quantiles``, which never gathers
+    a key's values in one task.  Both give the same exact answer.
+    """
+    names = list(names or [f"p{int(round(q * 100))}" for q in probs])
+    vals = long.select(key, value).where(F.col(value).isNotNull())
+    distinct = vals.groupBy(key, value).agg(F.count(F.lit(1)).alias("_cnt"))
+    widest = distinct.groupBy(key).count().agg(F.max("count")).first()[0]
+    if widest is not None and widest > max_group_values:
+        return ranked_quantiles(distinct, key, value, probs, names)
+    quantiles = F.percentile(F.col(value), list(probs), F.col("_cnt"))
+    return distinct.groupBy(key).agg(quantiles.alias("_q")).select(
+        key, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)]
+    )
+
+
+def ranked_quantiles(
+    distinct: DataFrame, key: str, value: str, probs: Sequence[float], names: Sequence[str]
+) -> DataFrame:
+    """Exact quantiles from (key, value, ``_cnt``) rows, for keys of any size.
+
     The ranks are found without gathering a key's values in one task:
     distinct values are range-partitioned across the cluster, each partition
     counts its values, a small table of per-partition totals (one row per
@@ -103,9 +127,6 @@ def exact_quantiles(
     count within the partition completes the rank.  Only the few rows at the
     wanted ranks survive to the end.
     """
-    names = list(names or [f"p{int(round(q * 100))}" for q in probs])
-    vals = long.select(key, value).where(F.col(value).isNotNull())
-    distinct = vals.groupBy(key, value).agg(F.count(F.lit(1)).alias("_cnt"))
     ranged = distinct.repartitionByRange(key, value).withColumn("_part", F.spark_partition_id())
 
     blocks = ranged.groupBy("_part", key).agg(F.sum("_cnt").alias("_block"))

@@ -20,12 +20,13 @@ def _groups(seed=7):
     }
 
 
-def test_exact_quantiles_match_brute_force(spark):
+@pytest.mark.parametrize("max_group_values", [0, 1_000_000], ids=["ranked", "percentile"])
+def test_exact_quantiles_match_brute_force(spark, max_group_values):
     groups = _groups()
     rows = [(k, float(v)) for k, vs in groups.items() for v in vs] + [("hot", None), ("empty", None)]
     df = spark.createDataFrame(rows, "k string, v double").repartition(8)
     names = [f"q{i}" for i in range(len(PROBS))]
-    got = {r.k: r for r in exact_quantiles(df, "k", "v", PROBS, names).collect()}
+    got = {r.k: r for r in exact_quantiles(df, "k", "v", PROBS, names, max_group_values).collect()}
     assert set(got) == set(groups)
     for k, vs in groups.items():
         expected = np.quantile(vs, PROBS, method="linear")
