@@ -1,14 +1,16 @@
 """The dashboard export: score businesses, rank categories, build the monthly
 series and write four CSV files.
 
-The business rollup runs first, over every review row, and is written to the
-shared folder.  It parses every date, so a malformed date fails the job before
-any dashboard file is written.  The rollup and the scored businesses hold one
-row per business, small next to the reviews, and the scores, the category
-ranking and the business file all read these written tables.  The reviews
-themselves are never cached.  The monthly series and the light review extract
-each scan the Parquet exports again, reading only the columns they use, and
-the extract counts its rows while it is written.
+The review parts are read once.  Their projection without the review text (the
+bulk of the bytes) is written to the session's shared folder.  Writing it
+parses every date, so a malformed date fails the job before any dashboard file
+is written.  The business rollup, the monthly series and the light review
+extract then read that written table, each pruning it to the columns it
+needs.  A written table rather than a cache means a lost executor costs only
+its running tasks, never a re-read of the review parts.  The rollup and the
+scored businesses hold one row per business, small next to the reviews, and
+are written too.  The scores, the category ranking and the business file read
+them, and the light extract counts its rows while it is written.
 """
 
 from __future__ import annotations
@@ -172,11 +174,12 @@ def write_dashboard(reviews: DataFrame, folder: str, minimum_support: int = 50)
     Returns one row per written file with the number of data rows written.
     """
     spark = reviews.sparkSession
-    rollup = materialized(business.business_rollup(reviews), "businesses")
+    slim = materialized(slim_reviews(reviews), "reviews")
+    rollup = materialized(business.business_rollup(slim), "businesses")
     enriched = materialized(business.businesses_enriched(rollup), "enriched")
-    monthly = materialized(temporal.monthly_reviews(reviews), "monthly")
+    monthly = materialized(temporal.monthly_reviews(slim), "monthly")
     cats = materialized(category_extract(enriched, minimum_support), "categories")
-    counts = write_extracts(enriched, monthly, cats, temporal.reviews_lite(reviews), folder)
+    counts = write_extracts(enriched, monthly, cats, temporal.reviews_lite(slim), folder)
     return spark.createDataFrame(counts, "output string, rows bigint")
 
 

@@ -120,3 +120,17 @@ def test_scan_reads_only_needed_columns(spark, exports):
     assert "ReadSchema: struct<review_id:string,business_id:string>" in plan
     assert "EqualTo(business_id,b1)" in plan
     assert sorted(r.review_id for r in df.collect()) == ["r1", "r2", "r2", "r9"]
+
+
+def test_malformed_date_fails_the_dashboard_before_any_file(spark, tmp_path):
+    from reviewlens.plans.dashboard import dashboard_export_run
+
+    root = tmp_path / "tables"
+    root.mkdir()
+    pq.write_table(CURRENT, root / "reviews_enriched.parquet")
+    bad = LEGACY.set_column(LEGACY.schema.get_field_index("date"), "date", pa.array(["27/12/2012 11:27", ""]))
+    pq.write_table(bad, root / "reviews_legacy.parquet")
+    out = tmp_path / "dashboard"
+    with pytest.raises(Exception, match="malformed review date"):
+        dashboard_export_run(spark, str(root), str(out))
+    assert not out.exists()
