@@ -154,12 +154,45 @@ def _missing_date(df: DataFrame) -> Column:
     return c.isNull()
 
 
+def row_digest(df: DataFrame) -> Column:
+    """A 32-byte SHA-256 digest of each row's values, for finding repeated rows.
+
+    Rows equal as group keys get the same digest.  Doubles are normalised the
+    way grouping normalises them (-0.0 equals 0.0, every NaN equals every
+    NaN).  Timestamps enter as exact microseconds, and zone-less ones as their
+    full text, so no precision is lost.  Two different rows share a digest
+    only by a SHA-256 collision.  Grouping by the digest shuffles 32 bytes per
+    distinct row instead of the row itself, review text included.
+    """
+    cols = []
+    for field in df.schema.fields:
+        c = F.col(field.name)
+        if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+            c = F.when(c == 0, F.lit(0.0)).otherwise(c.cast("double"))
+        elif isinstance(field.dataType, T.TimestampType):
+            c = F.unix_micros(c)
+        elif isinstance(field.dataType, T.TimestampNTZType):
+            c = c.cast("string")
+        cols.append(c.alias(field.name))
+    return F.unhex(F.sha2(F.to_json(F.struct(*cols)), 256))
+
+
+def _long_checks(name: str, counts: DataFrame, checks: Sequence[str]) -> DataFrame:
+    """One aggregate row of check counts turned into (table_name, check_name, rows) rows."""
+    rows = [
+        F.struct(F.lit(name).alias("table_name"), F.lit(c).alias("check_name"), F.col(c).cast("long").alias("rows"))
+        for c in checks
+    ]
+    return counts.select(F.inline(F.array(*rows)))
+
+
 def review_input_checks(tables: Sequence[tuple[str, DataFrame]]) -> DataFrame:
     """Rows failing basic checks, per raw review table and check.
 
     ``tables`` pairs a table name with its raw rows as read.  Simple checks are
-    one aggregate per table; ``repeated_row`` groups a table by all of its
-    columns; ``repeated_review_id`` counts ids across all tables together.
+    one aggregate per table; ``repeated_row`` groups a table by a digest of
+    all of its columns (see ``row_digest``); ``repeated_review_id`` counts ids
+    across all tables together.
     """
     spark = tables[0][1].sparkSession
     parts = []
@@ -174,23 +207,13 @@ def review_input_checks(tables: Sequence[tuple[str, DataFrame]]) -> DataFrame:
             F.count_if(stars.isNotNull() & ~F.isnan(stars) & ((stars < 1) | (stars > 5))).alias("stars_out_of_range"),
         )
         repeated = (
-            df.groupBy(*df.columns)
+            df.select(row_digest(df).alias("_digest"))
+            .groupBy("_digest")
             .agg(F.count(F.lit(1)).alias("_c"))
             .agg(F.coalesce(F.sum(F.col("_c") - 1), F.lit(0)).cast("long").alias("repeated_row"))
         )
-        checks = simple.crossJoin(repeated)
-        parts.append(
-            checks.select(
-                F.inline(
-                    F.array(
-                        *[
-                            F.struct(F.lit(name).alias("table_name"), F.lit(c).alias("check_name"), F.col(c).cast("long").alias("rows"))
-                            for c in CHECK_NAMES[:-1]
-                        ]
-                    )
-                )
-            )
-        )
+        parts.append(_long_checks(name, simple, CHECK_NAMES[:-2]))
+        parts.append(_long_checks(name, repeated, ["repeated_row"]))
     ids = None
     for name, df in tables:
         tagged = df.select("review_id", F.lit(name).alias("table_name")).where(F.col("review_id").isNotNull())
