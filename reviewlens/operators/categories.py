@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.functions.columns import category_tokens
+from reviewlens.functions.columns import category_tokens, month_start
 
 CATEGORY_STATS_COLUMNS = ("cat", "n_negocios", "avg_stars", "avg_rc", "avg_divergence")
 TOP_CATEGORY_COLUMNS = ("cat", "n_negocios", "avg_stars", "avg_rc")
@@ -90,6 +90,36 @@ def category_yearly_reviews(reviews: DataFrame, biz: DataFrame, null_label: str
     )
 
 
+def category_monthly_reviews(reviews: DataFrame, biz: DataFrame, null_label: str | None = "None") -> DataFrame:
+    """Review count and mean review stars per (category token, calendar month).
+
+    The monthly series of the dashboard broken down by category, over reviews
+    with a date.  Counts are of review ids and the mean skips missing stars,
+    as in the overall series.  Reviews are first reduced per (business, month)
+    to a count, a star sum and a star count, so even the busiest business
+    sends one row per month to the join with its tokens.  A token repeated in a
+    business's list counts that business twice, as in every category query.
+    """
+    per_month = (
+        reviews.where(F.col("business_id").isNotNull() & F.col("date").isNotNull())
+        .groupBy("business_id", month_start("date").alias("date"))
+        .agg(
+            F.count("review_id").alias("_reviews"),
+            F.sum("review_stars").alias("_stars_sum"),
+            F.count("review_stars").alias("_stars_n"),
+        )
+    )
+    tokens = biz.select("business_id", F.explode(category_tokens("categories", null_label)).alias("cat"))
+    summed = (
+        per_month.join(tokens, "business_id")
+        .groupBy("cat", "date")
+        .agg(F.sum("_reviews").alias("reviews"), F.sum("_stars_sum").alias("_s"), F.sum("_stars_n").alias("_n"))
+    )
+    return summed.select(
+        "cat", "date", "reviews", F.when(F.col("_n") > 0, F.col("_s") / F.col("_n")).alias("avg_stars")
+    )
+
+
 # Reference SQL (DuckDB) of the category queries, used by the tests.
 def _tokens_cte(source: str, null_label: str | None = "None") -> str:
     from reviewlens.functions.columns import WHITESPACE_SQL
@@ -138,3 +168,10 @@ CATEGORY_YEARLY_REVIEWS_SQL = _with_tokens(
     WHERE r.review_id IS NOT NULL AND r.date IS NOT NULL
     GROUP BY t.cat, year(r.date)"""
 )
+CATEGORY_MONTHLY_REVIEWS_SQL = _with_tokens(
+    """SELECT t.cat, CAST(date_trunc('month', r.date) AS DATE) AS date,
+           count(r.review_id) AS reviews, avg(r.review_stars) AS avg_stars
+    FROM reviews r JOIN tokens t ON r.business_id = t.business_id
+    WHERE r.date IS NOT NULL
+    GROUP BY t.cat, date_trunc('month', r.date)"""
+)

@@ -165,6 +165,10 @@ def category_yearly_reviews(spark: SparkSession, root: str) -> DataFrame:
     return categories.category_yearly_reviews(reviews(spark, root, keep_order=False), business_rollup(spark, root))
 
 
+def category_monthly_reviews(spark: SparkSession, root: str) -> DataFrame:
+    return categories.category_monthly_reviews(reviews(spark, root, keep_order=False), business_rollup(spark, root))
+
+
 def business_geo_current(spark: SparkSession, root: str) -> DataFrame:
     return geo.current_locations(TableSet(root).business_geo(spark))
 

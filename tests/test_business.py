@@ -90,3 +90,21 @@ def test_attribute_conflicts(spark):
     rows = [("a", "One", "X", 4.0, 1), ("a", "One", "X", 4.0, 2), ("b", "Two", None, 3.0, 5), ("b", None, None, 3.0, 5)]
     got = attribute_conflicts(spark.createDataFrame(rows, schema)).collect()
     assert [(r.business_id, r.names, r.review_count_values) for r in got] == [("a", 1, 2)]
+
+
+def test_category_monthly_reviews_with_a_hot_business(spark):
+    from datetime import date
+
+    from reviewlens.operators.categories import category_monthly_reviews
+
+    reviews_schema = "business_id string, review_id string, review_stars double, date timestamp_ntz"
+    hot = [("h", f"r{i}", float(1 + i % 5), datetime(2021, 5, 1 + i % 28)) for i in range(3000)]
+    rows = hot + [("c", "x1", None, datetime(2021, 5, 2)), ("c", None, 4.0, datetime(2021, 6, 1)), ("c", "x3", 2.0, None)]
+    reviews = spark.createDataFrame(rows, reviews_schema).repartition(8)
+    biz = spark.createDataFrame([("h", "Food, Food"), ("c", None)], "business_id string, categories string")
+    got = {(r.cat, r.date): (r.reviews, r.avg_stars) for r in category_monthly_reviews(reviews, biz).collect()}
+    # "Food" is listed twice for the hot business, so its reviews count twice.
+    assert got[("Food", date(2021, 5, 1))] == (6000, pytest.approx(3.0))
+    assert got[("None", date(2021, 5, 1))] == (1, None)
+    assert got[("None", date(2021, 6, 1))] == (0, 4.0)
+    assert len(got) == 3
