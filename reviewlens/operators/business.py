@@ -169,6 +169,49 @@ def attribute_conflicts(reviews: DataFrame) -> DataFrame:
     )
 
 
+def review_velocity(reviews: DataFrame, enriched: DataFrame, months: int = 12) -> DataFrame:
+    """Per business: reviews in the latest ``months`` of the data against the ``months`` before.
+
+    The anchor is the latest review date over all reviews, one aggregate row
+    broadcast to every task.  ``recent_reviews`` counts review ids dated
+    after ``anchor - months``, and ``prior_reviews`` those after
+    ``anchor - 2 * months`` up to ``anchor - months``.  Every business of
+    ``enriched`` appears, with zeros when it has no such reviews, next to its
+    quadrant and divergence score: a rising count on a well-rated, little-known
+    business is the opportunity the dashboard looks for.  Reviews are counted
+    per business with partial aggregation before the one-row-per-business
+    join.
+    """
+    dated = reviews.where(F.col("date").isNotNull())
+    anchor = dated.agg(F.max("date").alias("_anchor"))
+    window = F.expr(f"INTERVAL {int(months)} MONTHS")
+    recent_from = F.col("_anchor") - window
+    prior_from = F.col("_anchor") - window - window
+    counted = (
+        dated.where(F.col("business_id").isNotNull() & F.col("review_id").isNotNull())
+        .select("business_id", "date")
+        .crossJoin(F.broadcast(anchor))
+        .groupBy("business_id")
+        .agg(
+            F.count_if(F.col("date") > recent_from).alias("_recent"),
+            F.count_if((F.col("date") <= recent_from) & (F.col("date") > prior_from)).alias("_prior"),
+        )
+    )
+    recent = F.coalesce(F.col("_recent"), F.lit(0).cast("long"))
+    prior = F.coalesce(F.col("_prior"), F.lit(0).cast("long"))
+    return enriched.select("business_id", "business_name", "quadrant", "divergence_score").join(
+        counted, "business_id", "left"
+    ).select(
+        "business_id",
+        "business_name",
+        "quadrant",
+        "divergence_score",
+        recent.alias("recent_reviews"),
+        prior.alias("prior_reviews"),
+        (recent - prior).alias("review_change"),
+    )
+
+
 # Reference SQL (DuckDB) of the business tables, used by the tests: CTEs
 # ``biz`` (the rollup) and ``enriched`` (scores and quadrant), to follow
 # ``REVIEWS_CTE_SQL``.
@@ -243,3 +286,18 @@ ATTRIBUTE_CONFLICTS_SQL = _with_business(
         FROM reviews WHERE business_id IS NOT NULL GROUP BY business_id)
     WHERE names > 1 OR category_lists > 1 OR star_values > 1 OR review_count_values > 1"""
 )
+REVIEW_VELOCITY_SQL = _with_business(
+    """SELECT e.business_id, e.business_name, e.quadrant, e.divergence_score,
+           coalesce(c.recent, 0) AS recent_reviews, coalesce(c.prior, 0) AS prior_reviews,
+           coalesce(c.recent, 0) - coalesce(c.prior, 0) AS review_change
+    FROM enriched e LEFT JOIN counts c ON e.business_id = c.business_id""",
+    """anchor AS (SELECT max(date) AS a FROM reviews WHERE date IS NOT NULL),
+counts AS (
+    SELECT r.business_id,
+           count(*) FILTER (WHERE r.date > x.a - INTERVAL 12 MONTH) AS recent,
+           count(*) FILTER (WHERE r.date <= x.a - INTERVAL 12 MONTH AND r.date > x.a - INTERVAL 24 MONTH) AS prior
+    FROM reviews r CROSS JOIN anchor x
+    WHERE r.business_id IS NOT NULL AND r.review_id IS NOT NULL AND r.date IS NOT NULL
+    GROUP BY r.business_id
+)""",
+)

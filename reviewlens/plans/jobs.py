@@ -104,6 +104,10 @@ def top_opportunity_businesses(spark: SparkSession, root: str, k: int = 20) -> D
     return business.top_opportunity_businesses(businesses_enriched(spark, root), k)
 
 
+def business_review_velocity(spark: SparkSession, root: str, months: int = 12) -> DataFrame:
+    return business.review_velocity(reviews(spark, root, keep_order=False), businesses_enriched(spark, root), months)
+
+
 def business_attribute_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return business.attribute_conflicts(reviews(spark, root, keep_order=False))
 

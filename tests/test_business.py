@@ -108,3 +108,23 @@ def test_category_monthly_reviews_with_a_hot_business(spark):
     assert got[("None", date(2021, 5, 1))] == (1, None)
     assert got[("None", date(2021, 6, 1))] == (0, 4.0)
     assert len(got) == 3
+
+
+def test_review_velocity_windows(spark):
+    from reviewlens.operators.business import review_velocity
+
+    schema = "business_id string, review_id string, date timestamp_ntz"
+    rows = [
+        ("a", "r1", datetime(2021, 3, 31)),  # the latest review: the anchor
+        ("a", "r2", datetime(2020, 4, 1)),  # recent
+        ("a", "r3", datetime(2020, 3, 31)),  # exactly twelve months before: prior
+        ("a", "r4", datetime(2019, 3, 31)),  # exactly twenty-four months before: neither
+        ("b", "r5", datetime(2019, 6, 1)),  # prior
+        ("b", None, datetime(2021, 1, 1)),  # no review id: not counted
+        (None, "r6", datetime(2021, 1, 1)),
+    ]
+    enriched = businesses_enriched(_biz(spark, [("a", "X", 4.0, 3), ("b", "Y", 2.0, 9), ("c", "Z", 3.0, 1)]))
+    got = {r.business_id: r for r in review_velocity(spark.createDataFrame(rows, schema), enriched).collect()}
+    assert (got["a"].recent_reviews, got["a"].prior_reviews, got["a"].review_change) == (2, 1, 1)
+    assert (got["b"].recent_reviews, got["b"].prior_reviews, got["b"].review_change) == (0, 1, -1)
+    assert (got["c"].recent_reviews, got["c"].prior_reviews) == (0, 0)

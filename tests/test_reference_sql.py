@@ -23,6 +23,7 @@ CASES = {
     "opportunity_businesses": (jobs.opportunity_businesses, business.OPPORTUNITY_BUSINESSES_SQL, False),
     "top_opportunity_businesses": (jobs.top_opportunity_businesses, business.TOP_OPPORTUNITY_BUSINESSES_SQL, True),
     "business_attribute_conflicts": (jobs.business_attribute_conflicts, business.ATTRIBUTE_CONFLICTS_SQL, False),
+    "business_review_velocity": (jobs.business_review_velocity, business.REVIEW_VELOCITY_SQL, False),
     "business_star_distribution": (
         jobs.business_star_distribution,
         distributions.BUSINESS_STAR_DISTRIBUTION_SQL,
