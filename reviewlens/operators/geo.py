@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.functions.columns import OPPORTUNITY, strip_whitespace
+from reviewlens.functions.columns import OPPORTUNITY, category_tokens, strip_whitespace
 from reviewlens.sources.geo import GEO_COLUMNS
 
 LOCATION_COLUMNS = ("city", "state", "postal_code", "latitude", "longitude")
@@ -75,6 +75,32 @@ def city_opportunity_summary(merged: DataFrame) -> DataFrame:
     )
 
 
+def state_category_summary(merged: DataFrame, null_label: str | None = "None") -> DataFrame:
+    """Businesses, opportunity businesses and mean scores per (state, category token).
+
+    The category ranking broken down by place: which categories hold the
+    well-rated, little-known businesses in each state.  State is trimmed and
+    upper-cased as in ``city_opportunity_summary``; businesses without a state
+    are left out.  Category tokens follow the category queries, so a token
+    repeated in a list counts its business twice.  All aggregates are
+    algebraic, so partial aggregation absorbs a large (state, category) pair
+    before the shuffle.
+    """
+    tokens = merged.select(
+        F.upper(strip_whitespace("state")).alias("state"),
+        F.explode(category_tokens("categories", null_label)).alias("cat"),
+        "quadrant",
+        "divergence_score",
+        "business_stars",
+    ).where(F.col("state").isNotNull() & (F.col("state") != ""))
+    return tokens.groupBy("state", "cat").agg(
+        F.count(F.lit(1)).alias("businesses"),
+        F.count_if(F.col("quadrant") == OPPORTUNITY).alias("opportunity_businesses"),
+        F.avg("business_stars").alias("avg_business_stars"),
+        F.avg("divergence_score").alias("avg_divergence"),
+    )
+
+
 # Reference SQL (DuckDB) of the location queries, used by the tests.
 CURRENT_LOCATIONS_CTE_SQL = """current_geo AS (
     SELECT business_id, city, state, postal_code, latitude, longitude, updated_at
@@ -126,3 +152,21 @@ GROUP BY state, city"""
 
 
 CITY_OPPORTUNITY_SUMMARY_SQL = _city_summary_sql()
+
+
+def _state_category_sql() -> str:
+    from reviewlens.functions.columns import WHITESPACE_SQL
+
+    return _geo_sql(
+        f"""SELECT state, cat, count(*) AS businesses,
+       count(*) FILTER (WHERE quadrant = 'High Q / Low Pop (Oportunidad)') AS opportunity_businesses,
+       avg(business_stars) AS avg_business_stars, avg(divergence_score) AS avg_divergence
+FROM (SELECT upper(trim(state, {WHITESPACE_SQL})) AS state, trim(tok, {WHITESPACE_SQL}) AS cat,
+             quadrant, divergence_score, business_stars
+      FROM (SELECT *, unnest(string_split(coalesce(categories, 'None'), ',')) AS tok FROM merged))
+WHERE state IS NOT NULL AND state <> ''
+GROUP BY state, cat"""
+    )
+
+
+STATE_CATEGORY_SUMMARY_SQL = _state_category_sql()

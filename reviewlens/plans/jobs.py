@@ -195,6 +195,10 @@ def city_opportunity_summary(spark: SparkSession, root: str) -> DataFrame:
     return geo.city_opportunity_summary(merged_locations(spark, root))
 
 
+def state_category_summary(spark: SparkSession, root: str) -> DataFrame:
+    return geo.state_category_summary(merged_locations(spark, root))
+
+
 def yearly_reviews(spark: SparkSession, root: str) -> DataFrame:
     return temporal.yearly_reviews(reviews(spark, root, keep_order=False))
 

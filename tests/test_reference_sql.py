@@ -54,6 +54,7 @@ CASES = {
     "business_geo_current": (jobs.business_geo_current, geo.BUSINESS_GEO_CURRENT_SQL, False),
     "merged_geo_audit": (jobs.merged_geo_audit, geo.MERGED_GEO_AUDIT_SQL, False),
     "city_opportunity_summary": (jobs.city_opportunity_summary, geo.CITY_OPPORTUNITY_SUMMARY_SQL, False),
+    "state_category_summary": (jobs.state_category_summary, geo.STATE_CATEGORY_SUMMARY_SQL, False),
     "yearly_reviews": (jobs.yearly_reviews, temporal.YEARLY_REVIEWS_SQL, True),
     "yearly_period_flag": (jobs.yearly_period_flag, temporal.YEARLY_PERIOD_FLAG_SQL, True),
     "monthly_reviews": (jobs.monthly_reviews, temporal.MONTHLY_REVIEWS_SQL, True),
