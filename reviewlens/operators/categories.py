@@ -120,6 +120,21 @@ def category_monthly_reviews(reviews: DataFrame, biz: DataFrame, null_label: str
     )
 
 
+def category_star_distribution(reviews: DataFrame, biz: DataFrame, null_label: str | None = "None") -> DataFrame:
+    """Review rows per (category token, review star value), nulls left out.
+
+    Reviews are first counted per (business, star value), so the join to the
+    business tokens sees at most a handful of rows per business.
+    """
+    per_star = (
+        reviews.where(F.col("business_id").isNotNull() & F.col("review_stars").isNotNull())
+        .groupBy("business_id", "review_stars")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    tokens = biz.select("business_id", F.explode(category_tokens("categories", null_label)).alias("cat"))
+    return per_star.join(tokens, "business_id").groupBy("cat", "review_stars").agg(F.sum("_n").alias("n"))
+
+
 # Reference SQL (DuckDB) of the category queries, used by the tests.
 def _tokens_cte(source: str, null_label: str | None = "None") -> str:
     from reviewlens.functions.columns import WHITESPACE_SQL
@@ -175,3 +190,9 @@ CATEGORY_MONTHLY_REVIEWS_SQL = _with_tokens(
     WHERE r.date IS NOT NULL
     GROUP BY t.cat, date_trunc('month', r.date)"""
 )
+CATEGORY_STAR_DISTRIBUTION_SQL = _with_tokens(
+    """SELECT t.cat, r.review_stars, count(*) AS n
+    FROM reviews r JOIN tokens t ON r.business_id = t.business_id
+    WHERE r.review_stars IS NOT NULL
+    GROUP BY t.cat, r.review_stars"""
+)

@@ -135,6 +135,28 @@ def describe_approx(
     )
 
 
+def user_review_summary(reviews: DataFrame) -> DataFrame:
+    """Per reviewer: reviews written, businesses reviewed, mean stars given, first and last review.
+
+    Rows without a ``user_id`` are left out; counts are of review ids and the
+    mean skips missing stars.  Even a reviewer who wrote a large share of all
+    reviews is spread over the cluster.  The counts and means aggregate
+    partially before the shuffle, and Spark's distinct-aggregate rewrite
+    counts the businesses per (reviewer, business) first.
+    """
+    return (
+        reviews.where(F.col("user_id").isNotNull())
+        .groupBy("user_id")
+        .agg(
+            F.count("review_id").alias("reviews"),
+            F.count_distinct("business_id").alias("businesses"),
+            F.avg("review_stars").alias("avg_stars_given"),
+            F.min("date").alias("first_review"),
+            F.max("date").alias("last_review"),
+        )
+    )
+
+
 CHECK_NAMES = (
     "null_review_id",
     "null_business_id",
@@ -342,3 +364,9 @@ GROUP BY m.measure, m.pos ORDER BY m.pos"""
 
 
 BUSINESS_DESCRIBE_SQL = _describe_sql()
+
+USER_REVIEW_SUMMARY_SQL = _reviews_sql(
+    """SELECT user_id, count(review_id) AS reviews, count(DISTINCT business_id) AS businesses,
+           avg(review_stars) AS avg_stars_given, min(date) AS first_review, max(date) AS last_review
+    FROM reviews WHERE user_id IS NOT NULL GROUP BY user_id"""
+)

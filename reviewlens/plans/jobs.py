@@ -173,6 +173,14 @@ def category_monthly_reviews(spark: SparkSession, root: str) -> DataFrame:
     return categories.category_monthly_reviews(reviews(spark, root, keep_order=False), business_rollup(spark, root))
 
 
+def category_star_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return categories.category_star_distribution(reviews(spark, root, keep_order=False), business_rollup(spark, root))
+
+
+def user_review_summary(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.user_review_summary(reviews(spark, root, keep_order=False))
+
+
 def business_geo_current(spark: SparkSession, root: str) -> DataFrame:
     return geo.current_locations(TableSet(root).business_geo(spark))
 

@@ -51,6 +51,8 @@ CASES = {
     "category_quadrant_counts": (jobs.category_quadrant_counts, categories.CATEGORY_QUADRANT_COUNTS_SQL, False),
     "category_yearly_reviews": (jobs.category_yearly_reviews, categories.CATEGORY_YEARLY_REVIEWS_SQL, False),
     "category_monthly_reviews": (jobs.category_monthly_reviews, categories.CATEGORY_MONTHLY_REVIEWS_SQL, False),
+    "category_star_distribution": (jobs.category_star_distribution, categories.CATEGORY_STAR_DISTRIBUTION_SQL, False),
+    "user_review_summary": (jobs.user_review_summary, profiling.USER_REVIEW_SUMMARY_SQL, False),
     "business_geo_current": (jobs.business_geo_current, geo.BUSINESS_GEO_CURRENT_SQL, False),
     "merged_geo_audit": (jobs.merged_geo_audit, geo.MERGED_GEO_AUDIT_SQL, False),
     "city_opportunity_summary": (jobs.city_opportunity_summary, geo.CITY_OPPORTUNITY_SUMMARY_SQL, False),
