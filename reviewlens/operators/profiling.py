@@ -157,6 +157,22 @@ def user_review_summary(reviews: DataFrame) -> DataFrame:
     )
 
 
+def review_length_by_stars(reviews: DataFrame) -> DataFrame:
+    """Per review star value: reviews with text, and exact quartiles of text length in characters.
+
+    Rows without stars or text are left out.  Quartiles interpolate linearly
+    (see ``exact_quantiles``); the lengths are counted per (star value,
+    length) first, so the work per star value is bounded by the number of
+    distinct lengths, not by the number of reviews.
+    """
+    lengths = reviews.where(F.col("review_stars").isNotNull() & F.col("text").isNotNull()).select(
+        "review_stars", F.length("text").cast("double").alias("length")
+    )
+    counts = lengths.groupBy("review_stars").agg(F.count(F.lit(1)).alias("reviews"))
+    quarts = exact_quantiles(lengths, "review_stars", "length", QUARTILES, ["p25", "p50", "p75"])
+    return counts.join(quarts, "review_stars").orderBy("review_stars")
+
+
 CHECK_NAMES = (
     "null_review_id",
     "null_business_id",
@@ -370,3 +386,11 @@ USER_REVIEW_SUMMARY_SQL = _reviews_sql(
            avg(review_stars) AS avg_stars_given, min(date) AS first_review, max(date) AS last_review
     FROM reviews WHERE user_id IS NOT NULL GROUP BY user_id"""
 )
+
+REVIEW_LENGTH_BY_STARS_SQL = _reviews_sql(
+    """SELECT review_stars, count(*) AS reviews,
+           quantile_cont(length(text), 0.25) AS p25, quantile_cont(length(text), 0.5) AS p50,
+           quantile_cont(length(text), 0.75) AS p75
+    FROM reviews WHERE review_stars IS NOT NULL AND text IS NOT NULL
+    GROUP BY review_stars ORDER BY review_stars"""
+)

@@ -181,6 +181,10 @@ def user_review_summary(spark: SparkSession, root: str) -> DataFrame:
     return profiling.user_review_summary(reviews(spark, root, keep_order=False))
 
 
+def review_length_by_stars(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.review_length_by_stars(reviews(spark, root, keep_order=False))
+
+
 def business_geo_current(spark: SparkSession, root: str) -> DataFrame:
     return geo.current_locations(TableSet(root).business_geo(spark))
 

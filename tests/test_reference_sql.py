@@ -53,6 +53,7 @@ CASES = {
     "category_monthly_reviews": (jobs.category_monthly_reviews, categories.CATEGORY_MONTHLY_REVIEWS_SQL, False),
     "category_star_distribution": (jobs.category_star_distribution, categories.CATEGORY_STAR_DISTRIBUTION_SQL, False),
     "user_review_summary": (jobs.user_review_summary, profiling.USER_REVIEW_SUMMARY_SQL, False),
+    "review_length_by_stars": (jobs.review_length_by_stars, profiling.REVIEW_LENGTH_BY_STARS_SQL, True),
     "business_geo_current": (jobs.business_geo_current, geo.BUSINESS_GEO_CURRENT_SQL, False),
     "merged_geo_audit": (jobs.merged_geo_audit, geo.MERGED_GEO_AUDIT_SQL, False),
     "city_opportunity_summary": (jobs.city_opportunity_summary, geo.CITY_OPPORTUNITY_SUMMARY_SQL, False),
