@@ -7,7 +7,7 @@ sparse: a period with no reviews has no row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.columns import month_start
@@ -56,6 +56,28 @@ def monthly_reviews(reviews: DataFrame) -> DataFrame:
     return monthly_counts(reviews).orderBy("date")
 
 
+def business_rating_trend(reviews: DataFrame) -> DataFrame:
+    """Per (business, calendar year): review count, mean review stars and change from the prior year.
+
+    Rows without a business or a date are left out; counts are of review ids
+    and the mean skips missing stars.  ``stars_change`` is the mean minus the
+    mean of the business's previous year with reviews (null for its first
+    year).  Follows each business's rating over time, to find ratings that
+    improve while the business is still little known.  Partial aggregation
+    keeps even the busiest business to one row per year and input partition
+    before the shuffle, and the window over each business then sees one row
+    per year; the window reuses the aggregate's partitioning on
+    ``business_id`` with no second shuffle.
+    """
+    yearly = (
+        reviews.where(F.col("business_id").isNotNull() & F.col("date").isNotNull())
+        .groupBy("business_id", F.year("date").cast("int").alias("year"))
+        .agg(F.count("review_id").alias("reviews"), F.avg("review_stars").alias("avg_stars"))
+    )
+    prior = Window.partitionBy("business_id").orderBy("year")
+    return yearly.withColumn("stars_change", F.col("avg_stars") - F.lag("avg_stars").over(prior))
+
+
 LITE_COLUMNS = (
     "review_id",
     "business_id",
@@ -98,6 +120,13 @@ MONTHLY_REVIEWS_SQL = _with_reviews(
     "SELECT CAST(date_trunc('month', date) AS DATE) AS date, count(review_id) AS reviews, "
     "avg(review_stars) AS avg_stars FROM reviews WHERE date IS NOT NULL GROUP BY 1 ORDER BY 1"
 )
+BUSINESS_RATING_TREND_SQL = _with_reviews(
+    "SELECT business_id, year, reviews, avg_stars, "
+    "avg_stars - lag(avg_stars) OVER (PARTITION BY business_id ORDER BY year) AS stars_change FROM "
+    "(SELECT business_id, CAST(year(date) AS INTEGER) AS year, count(review_id) AS reviews, "
+    "avg(review_stars) AS avg_stars FROM reviews "
+    "WHERE business_id IS NOT NULL AND date IS NOT NULL GROUP BY 1, 2)"
+)
 REVIEWS_LITE_SQL = _with_reviews(
     "SELECT review_id, business_id, user_id, review_stars, review_useful, review_funny, review_cool, "
     "date, CAST(year(date) AS INTEGER) AS year FROM reviews"

@@ -215,6 +215,10 @@ def yearly_reviews(spark: SparkSession, root: str) -> DataFrame:
     return temporal.yearly_reviews(reviews(spark, root, keep_order=False))
 
 
+def business_rating_trend(spark: SparkSession, root: str) -> DataFrame:
+    return temporal.business_rating_trend(reviews(spark, root, keep_order=False))
+
+
 def yearly_period_flag(spark: SparkSession, root: str, first: int = 2020, last: int = 2021) -> DataFrame:
     return temporal.flag_period(yearly_reviews(spark, root), first, last)
 

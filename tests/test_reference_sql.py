@@ -60,6 +60,7 @@ CASES = {
     "state_category_summary": (jobs.state_category_summary, geo.STATE_CATEGORY_SUMMARY_SQL, False),
     "yearly_reviews": (jobs.yearly_reviews, temporal.YEARLY_REVIEWS_SQL, True),
     "yearly_period_flag": (jobs.yearly_period_flag, temporal.YEARLY_PERIOD_FLAG_SQL, True),
+    "business_rating_trend": (jobs.business_rating_trend, temporal.BUSINESS_RATING_TREND_SQL, False),
     "monthly_reviews": (jobs.monthly_reviews, temporal.MONTHLY_REVIEWS_SQL, True),
     "reviews_lite": (jobs.reviews_lite, temporal.REVIEWS_LITE_SQL, False),
 }
