@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm import exact_dedup, mixing, packing, quality_rules
+from reviewlens.llm import exact_dedup, mixing, near_dedup, packing, quality_rules
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,3 +43,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return measured.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
     )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Which document of each group of near duplicates stays."""
+    return near_dedup.near_duplicates(documents(spark, folder))
