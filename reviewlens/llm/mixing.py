@@ -104,11 +104,13 @@ def sampling_plan(sized: DataFrame, seed: int, **targets) -> DataFrame:
     return joined.select("source", "source_size", "target", "epochs", F.coalesce("cut", F.lit(-1.0)).alias("cut"))
 
 
-def mix(sized: DataFrame, seed: int = 17, **targets) -> DataFrame:
+def mix(sized: DataFrame, rows: DataFrame | None = None, seed: int = 17, **targets) -> DataFrame:
     """Decide how often the mix takes each document.
 
     ``sized`` has doc_id, source, size (words) and weight (quality; null counts
-    as 1).  It is read three times, so it should be a written table.  The result adds
+    as 1).  It is read several times, so it should be a written table.  ``rows``
+    may hold the same documents with more columns; the result is then over these
+    rows.  It adds
     source_size, target, copies (whole epochs plus one for documents in the
     sample) and taken (words the mix takes, repeats counted).  The keyword
     arguments are those of ``source_targets``.
@@ -117,15 +119,25 @@ def mix(sized: DataFrame, seed: int = 17, **targets) -> DataFrame:
     words; rows with equal ids and sizes share their draw; no rows give no rows.
     """
     plan = sampling_plan(sized, seed, **targets).withColumnRenamed("source", "of_source")
-    chosen = sized.join(plan, F.col("source").eqNullSafe(F.col("of_source")))
+    rows = sized if rows is None else rows
+    chosen = rows.join(plan, F.col("source").eqNullSafe(F.col("of_source")))
     copies = F.col("epochs") + F.when(_key(seed) <= F.col("cut"), 1).otherwise(0)
     return chosen.withColumn("copies", copies.cast("int")).select(
-        *sized.columns, "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")
+        *rows.columns, "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")
     )
 
 
 def sized_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source") -> DataFrame:
-    """The id, source, size and quality weight of each document, written once for ``mix`` to read."""
+    """The id, source, size and quality weight of each document, beside the whole document in the column ``row``."""
     text = docs[text_column].cast("string")
-    columns = docs.select(docs[id_column].alias("doc_id"), docs[source_column].alias("source"), text.alias("text"), word_count(text).alias("size"))
-    return materialized(columns.select("doc_id", "source", "size", prose_weight(F.col("text"), F.col("size")).alias("weight")), "mix-sizes")
+    rows = docs.select(
+        docs[id_column].alias("doc_id"), docs[source_column].alias("source"), word_count(text).alias("size"), text.alias("text"), F.struct("*").alias("row")
+    )
+    return rows.select("doc_id", "source", "size", prose_weight(F.col("text"), F.col("size")).alias("weight"), "row")
+
+
+def mixed_documents(docs: DataFrame, **targets) -> DataFrame:
+    """The documents of the mix with all their columns, each as often as the mix takes it."""
+    rows = sized_documents(docs)
+    mixed = mix(materialized(rows.drop("row"), "mix-sizes"), rows, **targets)
+    return mixed.select(F.explode(F.array_repeat(F.lit(1), F.col("copies"))), "row").select("row.*")

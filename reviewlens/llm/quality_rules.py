@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from reviewlens.llm.tokens import WordTokenizer, piece_encoder, tokenizer_file
-from reviewlens.llm.words import Words, hash_ranges, mix, split_words, text_slices
+from reviewlens.llm.words import IS_SPACE, Words, hash_ranges, mix, split_words, text_slices
 
 MEASURES = (
     "doc_id bigint, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
@@ -107,61 +107,72 @@ def fertility(words: Words, tokenizer: WordTokenizer, chars: np.ndarray, byte_id
     return chars / some, byte_tokens / some, entropy / most
 
 
+class Rules:
+    """The quality rules and their parameters.
+
+    A document fails the base rules with fewer than ``least_words`` words, or
+    when more than ``most_repeated`` percent of its words lie in repeated runs.
+    Others are kept when their fertility lies in the band of their language.
+    ``byte_ids`` are the vocabulary's first and last id of a single byte.
+    """
+
+    def __init__(
+        self,
+        model_path: str | None = None,
+        bands: Mapping[str, Band] = BANDS,
+        default_band: Band = DEFAULT_BAND,
+        least_words: int = 20,
+        most_repeated: int = 30,
+        byte_ids: tuple[int, int] = (3, 258),
+    ):
+        self.path = model_path or tokenizer_file("piece_bpe_32k.model")
+        self.bands, self.default_band = dict(bands), default_band
+        self.least_words, self.most_repeated, self.byte_ids = least_words, most_repeated, byte_ids
+
+    def measure(self, texts: pa.Array, languages: pa.Array) -> dict[str, np.ndarray]:
+        """All measures of some documents, by name."""
+        words = split_words(texts, lower=False)
+        n_words = np.diff(words.first)
+        in_word = ((words.data & 0xC0) != 0x80) & ~IS_SPACE[words.data]
+        chars = _per_document(in_word, words.text_offsets)
+        again = repeated_words(words)
+        failed = (n_words < self.least_words) | (100 * again > self.most_repeated * n_words)
+        per_token, byte_share, entropy = fertility(words, _tokenizer(self.path), chars, self.byte_ids)
+        band = np.array([self.bands.get(x, self.default_band) for x in languages.to_pylist()]).reshape(-1, 4).T
+        good = (per_token >= band[0]) & (per_token <= band[1]) & (byte_share <= band[2]) & (entropy >= band[3])
+        return {
+            "n_words": n_words,
+            "word_chars": chars,
+            "n_symbols": _per_document(_IS_SYMBOL[words.data], words.text_offsets),
+            "n_dup_lines": repeated_lines(words),
+            "n_repeat_words": again,
+            "chars_per_token": per_token,
+            "byte_share": byte_share,
+            "token_entropy": entropy,
+            "base_failed": failed,
+            "kept": good & ~failed,
+        }
+
+
 def measure_quality(
     docs: DataFrame,
-    model_path: str | None = None,
-    bands: Mapping[str, Band] = BANDS,
-    default_band: Band = DEFAULT_BAND,
-    least_words: int = 20,
-    most_repeated: int = 30,
-    byte_ids: tuple[int, int] = (3, 258),
+    rules: Rules | None = None,
     id_column: str = "doc_id",
     text_column: str = "text",
     language_column: str = "lang",
 ) -> DataFrame:
-    """Measure each document and say whether it is kept.
-
-    A document fails the base rules with fewer than ``least_words`` words, or
-    when more than ``most_repeated`` percent of its words lie in repeated runs.
-    Others are kept when their fertility lies in the band of their language.
-    ``byte_ids`` are the vocabulary's first and last id of a single byte.
+    """Measure each document and say whether the rules keep it.
 
-    A null text counts as empty and fails; a null or unknown language takes
-    ``default_band``; null ids stay null; repeated rows each get their own row.
-    Other columns are ignored.
+    A null text counts as empty and fails; a null or unknown language takes the
+    default band; null ids stay null; repeated rows each get their own row; no
+    rows give no rows.  Other columns are ignored.
     """
-    path = model_path or tokenizer_file("piece_bpe_32k.model")
-    bands = dict(bands)
+    rules = rules or Rules()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(path)
         for batch in batches:
             for part in text_slices(batch, "text"):
-                words = split_words(part.column("text"), lower=False)
-                n_words = np.diff(words.first)
-                in_word = (words.data & 0xC0) != 0x80
-                in_word &= ~np.isin(words.data, np.array([9, 10, 11, 12, 13, 32], np.uint8))
-                chars = _per_document(in_word, words.text_offsets)
-                again = repeated_words(words)
-                failed = (n_words < least_words) | (100 * again > most_repeated * n_words)
-                per_token, byte_share, entropy = fertility(words, tokenizer, chars, byte_ids)
-                band = np.array([bands.get(x, default_band) for x in part.column("lang").to_pylist()]).reshape(-1, 4).T
-                good = (per_token >= band[0]) & (per_token <= band[1]) & (byte_share <= band[2]) & (entropy >= band[3])
-                yield pa.record_batch(
-                    {
-                        "doc_id": part.column("doc_id"),
-                        "n_words": n_words,
-                        "word_chars": chars,
-                        "n_symbols": _per_document(_IS_SYMBOL[words.data], words.text_offsets),
-                        "n_dup_lines": repeated_lines(words),
-                        "n_repeat_words": again,
-                        "chars_per_token": per_token,
-                        "byte_share": byte_share,
-                        "token_entropy": entropy,
-                        "base_failed": failed,
-                        "kept": good & ~failed,
-                    }
-                )
+                yield pa.record_batch({"doc_id": part.column("doc_id"), **rules.measure(part.column("text"), part.column("lang"))})
 
     columns = docs.select(
         docs[id_column].cast("bigint").alias("doc_id"),
@@ -169,3 +180,16 @@ def measure_quality(
         docs[language_column].cast("string").alias("lang"),
     )
     return columns.mapInArrow(run, MEASURES)
+
+
+def keep_good(docs: DataFrame, rules: Rules | None = None, text_column: str = "text", language_column: str = "lang") -> DataFrame:
+    """Only the documents that the rules keep, with all their columns; no shuffle is needed."""
+    rules = rules or Rules()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, text_column):
+                kept = rules.measure(part.column(text_column), part.column(language_column))["kept"]
+                yield part.filter(pa.array(kept))
+
+    return docs.mapInArrow(run, docs.schema)

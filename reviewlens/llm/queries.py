@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm import exact_dedup, mixing, near_dedup, packing, quality_rules
+from reviewlens.llm import exact_dedup, mixing, near_dedup, packing, quality_rules, suffix_tree, token_files, warc, weak_labels
+from reviewlens.plans.storage import materialized, new_run_folder
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,7 +29,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of the sources at set weights takes."""
-    mixed = mixing.mix(mixing.sized_documents(documents(spark, folder)))
+    sized = mixing.sized_documents(documents(spark, folder)).drop("row")
+    mixed = mixing.mix(materialized(sized, "mix-sizes"))
     return mixed.select("doc_id", "size", "source_size", "target", "taken")
 
 
@@ -48,3 +50,31 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Which document of each group of near duplicates stays."""
     return near_dedup.near_duplicates(documents(spark, folder))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every page and report the records as they are read back."""
+    archive = new_run_folder(spark, "archive")
+    warc.write_archive(spark.read.parquet(f"{folder.rstrip('/')}/pages.parquet"), archive)
+    records = warc.read_archive(spark, archive)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chances of being junk or abusive, and whether it is kept."""
+    annotations = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet")
+    return weak_labels.classify(documents(spark, folder), annotations)
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of each document, counted from flat token files."""
+    return token_files.token_counts(documents(spark, folder), new_run_folder(spark, "token-files"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of each document under a model that a tenth of the documents is held out from."""
+    learn = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 != 0
+    scored = suffix_tree.score_documents(documents(spark, folder).select("doc_id", "text", learn.alias("learn")))
+    return scored.select(
+        "doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )

@@ -14,8 +14,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-_IS_SPACE = np.zeros(256, dtype=bool)
-_IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
+IS_SPACE = np.zeros(256, dtype=bool)
+IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 _IS_LETTER = np.zeros(256, dtype=bool)
@@ -72,7 +72,7 @@ def split_words(texts: pa.Array, lower: bool = True, cut_punctuation: bool = Fal
     n = len(data)
     if lower:
         data = _LOWER[data]
-    space = _IS_SPACE[data]
+    space = IS_SPACE[data]
     begins = np.ones(n, dtype=bool)
     begins[1:] = space[:-1]
     if cut_punctuation:
