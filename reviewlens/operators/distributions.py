@@ -90,44 +90,27 @@ def exact_quantiles(
     value: str,
     probs: Sequence[float],
     names: Sequence[str] | None = None,
-    max_group_values: int = 1_000_000,
+    count_name: str | None = None,
+    ranges: int = 4096,
 ) -> DataFrame:
     """Exact quantiles of ``value`` per ``key`` with linear interpolation.
 
     For ``n`` values the quantile ``q`` sits at rank ``h = q * (n - 1)`` and is
     interpolated between the values at ranks ``floor(h)`` and ``ceil(h)``.
+    ``count_name`` adds the number of values.
 
-    Values are first counted per (key, value).  When no key has more than
-    ``max_group_values`` distinct values, Spark's exact ``percentile`` runs
-    over those counts as frequencies; its buffer per key holds at most that
-    many entries.  Larger keys take ``ranked_quantiles``, which never gathers
-    a key's values in one task.  Both give the same exact answer.
+    A key's values are never gathered in one task: equal values are counted
+    first, each key's span is cut into ``ranges`` equal ranges, the totals of
+    the ranges give each range its starting rank, and a running count within
+    the range completes the rank.  Only the rows at the wanted ranks remain.
     """
     names = list(names or [f"p{int(round(q * 100))}" for q in probs])
     vals = long.select(key, value).where(F.col(value).isNotNull())
     distinct = vals.groupBy(key, value).agg(F.count(F.lit(1)).alias("_cnt"))
-    widest = distinct.groupBy(key).count().agg(F.max("count")).first()[0]
-    if widest is not None and widest > max_group_values:
-        return ranked_quantiles(distinct, key, value, probs, names)
-    quantiles = F.percentile(F.col(value), list(probs), F.col("_cnt"))
-    return distinct.groupBy(key).agg(quantiles.alias("_q")).select(
-        key, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)]
-    )
-
-
-def ranked_quantiles(
-    distinct: DataFrame, key: str, value: str, probs: Sequence[float], names: Sequence[str]
-) -> DataFrame:
-    """Exact quantiles from (key, value, ``_cnt``) rows, for keys of any size.
-
-    The ranks are found without gathering a key's values in one task:
-    distinct values are range-partitioned across the cluster, each partition
-    counts its values, a small table of per-partition totals (one row per
-    partition and key) gives each partition's starting rank, and a running
-    count within the partition completes the rank.  Only the few rows at the
-    wanted ranks survive to the end.
-    """
-    ranged = distinct.repartitionByRange(key, value).withColumn("_part", F.spark_partition_id())
+    bounds = distinct.groupBy(key).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"), F.sum("_cnt").alias("_n"))
+    width = F.when(F.col("_hi") > F.col("_lo"), F.col("_hi") - F.col("_lo")).otherwise(1.0)
+    part = F.floor((F.col(value) - F.col("_lo")) / width * ranges)
+    ranged = distinct.join(bounds.drop("_n"), key).select(key, value, "_cnt", part.alias("_part"))
 
     blocks = ranged.groupBy("_part", key).agg(F.sum("_cnt").alias("_block"))
     before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -143,9 +126,9 @@ def ranked_quantiles(
         (F.col("_offset") + F.col("_start") + F.col("_cnt") - 1).alias("_last"),
     )
 
-    totals = distinct.groupBy(key).agg(F.sum("_cnt").alias("_n"))
-    targets = totals.select(
+    targets = bounds.select(
         key,
+        "_n",
         F.explode(
             F.array(
                 *[
@@ -154,30 +137,34 @@ def ranked_quantiles(
                 ]
             )
         ).alias("_t"),
-    ).select(key, "_t._q", "_t._h")
+    ).select(key, "_n", "_t._q", "_t._h")
     targets = targets.select(
         key,
+        "_n",
         "_q",
         "_h",
         F.explode(F.array(F.floor("_h"), F.ceil("_h"))).alias("_r"),
     )
     # One row per key, quantile and bracketing rank: a few rows per key.
-    targets = targets.select(F.col(key).alias("_tkey"), "_q", "_h", "_r")
+    targets = targets.select(F.col(key).alias("_tkey"), "_n", "_q", "_h", "_r")
     hits = ranked.join(
-        F.broadcast(targets),
+        targets,
         (F.col("_tkey") == F.col(key)) & F.col("_r").between(F.col("_first"), F.col("_last")),
     )
-    per_q = hits.groupBy(key, "_q", "_h").agg(
+    per_q = hits.groupBy(key, "_n", "_q", "_h").agg(
         F.min(value).alias("_v_lo"),
         F.max(value).alias("_v_hi"),
         F.min("_r").alias("_r_lo"),
     )
     interp = per_q.select(
         key,
+        "_n",
         "_q",
         (F.col("_v_lo") + (F.col("_h") - F.col("_r_lo")) * (F.col("_v_hi") - F.col("_v_lo"))).alias("_value"),
     )
+    counted = [F.max("_n").alias(count_name)] if count_name else []
     return interp.groupBy(key).agg(
+        *counted,
         *[F.max(F.when(F.col("_q") == i, F.col("_value"))).alias(n) for i, n in enumerate(names)]
     )
 

@@ -168,9 +168,7 @@ def review_length_by_stars(reviews: DataFrame) -> DataFrame:
     lengths = reviews.where(F.col("review_stars").isNotNull() & F.col("text").isNotNull()).select(
         "review_stars", F.length("text").cast("double").alias("length")
     )
-    counts = lengths.groupBy("review_stars").agg(F.count(F.lit(1)).alias("reviews"))
-    quarts = exact_quantiles(lengths, "review_stars", "length", QUARTILES, ["p25", "p50", "p75"])
-    return counts.join(quarts, "review_stars").orderBy("review_stars")
+    return exact_quantiles(lengths, "review_stars", "length", QUARTILES, ["p25", "p50", "p75"], "reviews").orderBy("review_stars")
 
 
 CHECK_NAMES = (

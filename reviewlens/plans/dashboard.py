@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from reviewlens.operators import business, categories, temporal
 from reviewlens.operators.categories import CATEGORY_STATS_COLUMNS
-from reviewlens.plans.storage import materialized
+from reviewlens.plans.storage import passing_tables
 from reviewlens.sources.reviews import ORDER_COLUMN, REVIEW_COLUMNS
 from reviewlens.sources.sinks import read_csv, write_csv
 from reviewlens.sources.tables import TableSet
@@ -99,14 +99,14 @@ def export_businesses_csv(enriched: DataFrame, folder: str) -> DataFrame:
 def export_monthly_csv(monthly: DataFrame, folder: str) -> DataFrame:
     """Write the monthly series, in month order, as one ``monthly_reviews.csv`` part."""
     path = _target(folder, MONTHLY_FILE)
-    write_csv(monthly.select(*MONTHLY_SCHEMA.names).orderBy("date"), path, single_file=True)
+    write_csv(monthly.select(*MONTHLY_SCHEMA.names), path, one_file_by="date")
     return read_csv(monthly.sparkSession, path, MONTHLY_SCHEMA)
 
 
 def export_categories_csv(cats: DataFrame, folder: str) -> DataFrame:
     """Write the supported categories, by name, as one ``categories_agg.csv`` part."""
     path = _target(folder, CATEGORIES_FILE)
-    write_csv(cats.select(*CATEGORY_STATS_COLUMNS).orderBy("cat"), path, single_file=True)
+    write_csv(cats.select(*CATEGORY_STATS_COLUMNS), path, one_file_by="cat")
     return read_csv(cats.sparkSession, path, CATEGORIES_SCHEMA)
 
 
@@ -169,17 +169,18 @@ def category_extract(enriched: DataFrame, minimum_support: int = 50) -> DataFram
 
 
 def write_dashboard(reviews: DataFrame, folder: str, minimum_support: int = 50) -> DataFrame:
-    """Compute the dashboard from ``reviews`` and write its four CSV files into the new folder ``folder``.
+    """Compute the dashboard from ``reviews`` and write its four CSV files into ``folder``, replacing earlier ones.
 
     Returns one row per written file with the number of data rows written.
     """
     spark = reviews.sparkSession
-    slim = materialized(slim_reviews(reviews), "reviews")
-    rollup = materialized(business.business_rollup(slim), "businesses")
-    enriched = materialized(business.businesses_enriched(rollup), "enriched")
-    monthly = materialized(temporal.monthly_reviews(slim), "monthly")
-    cats = materialized(category_extract(enriched, minimum_support), "categories")
-    counts = write_extracts(enriched, monthly, cats, temporal.reviews_lite(slim), folder)
+    with passing_tables(spark) as written:
+        slim = written(slim_reviews(reviews), "reviews")
+        rollup = written(business.business_rollup(slim), "businesses")
+        enriched = written(business.businesses_enriched(rollup), "enriched")
+        monthly = written(temporal.monthly_reviews(slim), "monthly")
+        cats = written(category_extract(enriched, minimum_support), "categories")
+        counts = write_extracts(enriched, monthly, cats, temporal.reviews_lite(slim), folder)
     return spark.createDataFrame(counts, "output string, rows bigint")
 
 

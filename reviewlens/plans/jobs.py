@@ -8,12 +8,11 @@ Jobs that write files also take the folder to write into.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.operators import business, categories, distributions, geo, profiling, temporal
 from reviewlens.plans import dashboard
-from reviewlens.plans.storage import new_run_folder
+from reviewlens.plans.storage import materialized, new_run_folder
 from reviewlens.sources.reviews import review_columns
 from reviewlens.sources.tables import TableSet
 
@@ -46,8 +45,8 @@ def column_audit(spark: SparkSession, root: str) -> DataFrame:
 def review_input_checks(spark: SparkSession, root: str) -> DataFrame:
     tables = TableSet(root)
     raw = [
-        ("reviews_enriched", spark.read.parquet(tables.path(tables.enriched))),
-        ("reviews_legacy", spark.read.parquet(tables.path(tables.legacy))),
+        ("reviews_enriched", spark.read.option("mergeSchema", "true").parquet(tables.path(tables.enriched))),
+        ("reviews_legacy", spark.read.option("mergeSchema", "true").parquet(tables.path(tables.legacy))),
     ]
     return profiling.review_input_checks(raw)
 
@@ -57,16 +56,14 @@ def business_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rollup_base(spark: SparkSession, root: str) -> DataFrame:
-    """The business rollup, kept by the executors once computed.
-
-    Scoring reads the businesses twice, for the rows and for the global
-    bounds, and the two branches prune different columns, so Spark could not
-    reuse one shuffle for both.  Persisting the rollup (one row per business,
-    small next to the reviews) keeps the pass over all reviews to one; a lost
-    executor's part is recomputed from the reviews.  The same plan built again
-    finds the same cached rows.
+    """The business rollup, written once for this call and read back.
+
+    Scoring reads the businesses twice, for the rows and for the global bounds.
+    Writing the rollup (one row per business, small next to the reviews) keeps
+    the pass over all reviews to one.  Each call rolls up the files that are
+    there at that time.
     """
-    return business_rollup(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
+    return materialized(business_rollup(spark, root), "businesses")
 
 
 def business_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -81,7 +78,7 @@ def business_describe(spark: SparkSession, root: str) -> DataFrame:
     # The moments, the distinct values and the per-measure totals all read the
     # business measures; computing them once keeps the review rollup to one pass.
     measures = businesses_enriched(spark, root).select(*profiling.DESCRIBE_MEASURES)
-    return profiling.describe(measures.persist(StorageLevel.MEMORY_AND_DISK))
+    return profiling.describe(materialized(measures, "measures"))
 
 
 def business_describe_approx(spark: SparkSession, root: str) -> DataFrame:

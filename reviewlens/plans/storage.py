@@ -8,6 +8,8 @@ executor then costs a recomputation of its own tasks, never a lost table.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,12 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder.
 
-    When the session names none, one is made under the SQL warehouse folder,
-    which a cluster configures on its shared file system.
+    A local session that names none gets one under its SQL warehouse folder.  On
+    a cluster the folder must be named: executors could not read each other's
+    files in a folder of their own machine.
     """
     sc = spark.sparkContext
     folder = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not folder:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         sc.setCheckpointDir(f"{warehouse.rstrip('/')}/_checkpoints")
         folder = sc.getCheckpointDir()
@@ -47,3 +52,19 @@ def materialized(df: DataFrame, name: str = "table") -> DataFrame:
     folder = new_run_folder(spark, name)
     df.write.parquet(folder)
     return spark.read.parquet(folder)
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """``materialized`` for tables that nothing reads after the ``with`` block: their folders are removed at its end."""
+    root = new_run_folder(spark, "tables")
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{root}/{name}")
+        return spark.read.parquet(f"{root}/{name}")
+
+    try:
+        yield written
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

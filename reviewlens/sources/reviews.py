@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewlens.functions.columns import nan_to_null
+from reviewlens.sources.parts import read_parts
 
 # Output schema of the aligned review table, in order.
 REVIEW_COLUMNS: tuple[tuple[str, T.DataType], ...] = (
@@ -55,7 +56,7 @@ def parse_review_date(c: Column, source_type: T.DataType) -> Column:
     parsed = F.to_timestamp_ntz(text, F.lit("yyyy-MM-dd HH:mm:ss"))
     return (
         F.when(text.isNull() | (text == ""), F.lit(None).cast(T.TimestampNTZType()))
-        .when(text.rlike(_DATE_PATTERN), parsed)
+        .when(text.rlike(_DATE_PATTERN) & parsed.isNotNull(), parsed)
         .otherwise(F.raise_error(F.concat(F.lit("malformed review date: "), text)).cast(T.TimestampNTZType()))
     )
 
@@ -96,9 +97,7 @@ def read_review_table(
     spark: SparkSession, paths: str | Sequence[str], source: int, with_order: bool = True
 ) -> DataFrame:
     """Read one review export (one or more Parquet files or globs), aligned."""
-    if isinstance(paths, str):
-        paths = [paths]
-    return align_review_columns(spark.read.parquet(*paths), source, with_order)
+    return align_review_parts([align_review_columns(part, source, with_order) for part in read_parts(spark, paths)])
 
 
 def align_review_parts(parts: Sequence[DataFrame]) -> DataFrame:

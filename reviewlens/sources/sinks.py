@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from reviewlens.sources.versions import VersionedTable
+
 # Options that make text survive a write/read round trip unchanged.
 CSV_OPTIONS = {
     "header": "true",
@@ -47,17 +49,30 @@ _READ_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write ``df`` as CSV with a header into the new folder ``path``.
+def write_csv(df: DataFrame, path: str, one_file_by: str | None = None) -> None:
+    """Write ``df`` as CSV with a header, replacing what ``path`` held for its readers.
 
-    The write fails if ``path`` already exists: earlier output is never
-    removed, so every run writes into a fresh folder.  ``single_file``
-    coalesces to one part first; use it only for small, already-sorted
-    summaries, because it funnels the write through one task.
+    Each write adds a version folder under ``path`` and marks it as complete at
+    the end.  ``read_csv`` and ``current_csv`` take the newest complete version,
+    so a failed write leaves the earlier output in place and nothing is deleted.
+    ``one_file_by`` writes a single file in the order of that column; use it
+    only for small summaries, because it funnels the write through one task.
     """
-    if single_file:
-        df = df.coalesce(1)
-    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    if one_file_by:
+        df = df.coalesce(1).sortWithinPartitions(one_file_by)
+    versions = VersionedTable(df.sparkSession, path)
+    latest = versions.latest()
+    folder = versions.new_folder(latest[0] + 1 if latest else 0)
+    df.write.options(**CSV_OPTIONS).csv(folder)
+    versions.commit(folder)
+
+
+def current_csv(spark: SparkSession, path: str) -> str:
+    """The folder of the newest complete version of an extract."""
+    latest = VersionedTable(spark, path).latest()
+    if latest is None:
+        raise FileNotFoundError(f"no complete extract under {path}")
+    return latest[1]
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -66,4 +81,4 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     Quoted empty fields read as empty text and unquoted empty fields as null,
     so both survive the round trip.
     """
-    return spark.read.schema(schema).options(**_READ_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**_READ_OPTIONS).csv(current_csv(spark, path))

@@ -92,11 +92,19 @@ class VersionedTable:
         folders = [f for n, f in sorted(self.committed().items()) if n <= last]
         return self.spark.read.parquet(*folders) if folders else None
 
+    def new_folder(self, version: int) -> str:
+        """An unused folder name for an attempt at ``version``."""
+        return f"{self.root}/v={version:012d}-{uuid.uuid4().hex}"
+
+    def commit(self, folder: str) -> None:
+        """Make a written version visible to readers."""
+        touch(self.spark, f"{folder}/{MARKER}")
+
     def write(self, version: int, rows: DataFrame) -> str:
         """Write ``rows`` as version ``version`` and commit it; return its folder."""
-        folder = f"{self.root}/v={version:012d}-{uuid.uuid4().hex}"
+        folder = self.new_folder(version)
         rows.write.parquet(folder)
-        touch(self.spark, f"{folder}/{MARKER}")
+        self.commit(folder)
         self._written.append((version, folder))
         self._drop_own_old_versions()
         return folder

@@ -11,7 +11,7 @@ from reviewlens.streaming.monthly import monthly_reviews_stream, read_monthly_ta
 from reviewlens.streaming.refresh import current_dashboard, dashboard_incremental_refresh, published_counts
 from reviewlens.streaming.rollup import business_rollup_stream, read_business_table
 from reviewlens.streaming.sources import geo_stream, review_stream
-from reviewlens.streaming.versions import VersionedTable
+from reviewlens.sources.versions import VersionedTable
 
 __all__ = [
     "VersionedTable",

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reviewlens.operators.geo import current_locations
 from reviewlens.streaming.runner import start_batches
-from reviewlens.streaming.versions import VersionedTable
+from reviewlens.sources.versions import VersionedTable
 
 
 def upsert_locations(table: VersionedTable, batch: DataFrame, batch_id: int) -> str:

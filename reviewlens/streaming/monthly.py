@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reviewlens.operators.temporal import monthly_counts
 from reviewlens.streaming.runner import start_batches
-from reviewlens.streaming.versions import VersionedTable
+from reviewlens.sources.versions import VersionedTable
 
 
 def monthly_reviews_stream(

@@ -33,7 +33,7 @@ from reviewlens.operators import business, temporal
 from reviewlens.plans.dashboard import category_extract, slim_reviews, write_extracts
 from reviewlens.streaming.rollup import finish_rollup, merge_states, rollup_state
 from reviewlens.streaming.runner import start_batches
-from reviewlens.streaming.versions import MARKER, VersionedTable, touch
+from reviewlens.sources.versions import MARKER, VersionedTable, touch
 
 COUNTS_FOLDER = "_counts"
 

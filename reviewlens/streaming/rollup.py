@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reviewlens.operators.business import BUSINESS_ATTRIBUTES, ROLLUP_COLUMNS
 from reviewlens.sources.reviews import ORDER_COLUMN
 from reviewlens.streaming.runner import start_batches
-from reviewlens.streaming.versions import VersionedTable
+from reviewlens.sources.versions import VersionedTable
 
 
 def rollup_state(reviews: DataFrame, order_by: str | Column = ORDER_COLUMN) -> DataFrame:

@@ -23,7 +23,7 @@ def _file_stream(
 ) -> DataFrame:
     if schema is None:
         # Streams need a fixed schema; take it from the files delivered so far.
-        schema = spark.read.parquet(folder).schema
+        schema = spark.read.option("mergeSchema", "true").parquet(folder).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -20,16 +20,22 @@ def _groups(seed=7):
     }
 
 
-@pytest.mark.parametrize("max_group_values", [0, 1_000_000], ids=["ranked", "percentile"])
-def test_exact_quantiles_match_brute_force(spark, max_group_values):
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_exact_quantiles_match_brute_force(spark, adaptive):
     groups = _groups()
+    # The result must not hinge on Spark reusing or re-planning a shuffle.
+    for setting in ("spark.sql.adaptive.enabled", "spark.sql.exchange.reuse"):
+        spark.conf.set(setting, adaptive)
     rows = [(k, float(v)) for k, vs in groups.items() for v in vs] + [("hot", None), ("empty", None)]
     df = spark.createDataFrame(rows, "k string, v double").repartition(8)
     names = [f"q{i}" for i in range(len(PROBS))]
-    got = {r.k: r for r in exact_quantiles(df, "k", "v", PROBS, names, max_group_values).collect()}
+    got = {r.k: r for r in exact_quantiles(df, "k", "v", PROBS, names, "n").collect()}
+    for setting in ("spark.sql.adaptive.enabled", "spark.sql.exchange.reuse"):
+        spark.conf.unset(setting)
     assert set(got) == set(groups)
     for k, vs in groups.items():
         expected = np.quantile(vs, PROBS, method="linear")
+        assert got[k].n == len(vs)
         assert [getattr(got[k], n) for n in names] == pytest.approx(list(expected), rel=1e-12, abs=1e-12)
 
 

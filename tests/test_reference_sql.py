@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same, duck_views
+from comparison import assert_same, duck_views
 from reviewlens.operators import business, categories, distributions, geo, profiling, temporal
 from reviewlens.plans import dashboard, jobs
 from reviewlens.sources import reviews

@@ -24,7 +24,7 @@ from reviewlens.streaming import (
     review_stream,
 )
 
-from conftest import assert_same
+from comparison import assert_same
 
 
 def _review_file(folder, name, rows):
