@@ -25,6 +25,7 @@ from reviewlens.llm.words import mix, split_words, text_slices
 from reviewlens.plans.storage import materialized
 
 BANDS, ROWS = 60, 6
+MINIMA = 720  # the first BANDS * ROWS of them make the bands; all of them estimate a pair's similarity
 WIDTH = 5
 
 
@@ -37,7 +38,7 @@ def shingle_sets(texts: pa.Array, width: int = WIDTH) -> tuple[np.ndarray, np.nd
     hashes, first = words.hashes, words.first
     counts = np.diff(first)
     runs = np.zeros(len(hashes), np.uint64)
-    for i in range(width):
+    for i in range(min(width, len(hashes))):
         runs[: len(hashes) - i] = mix(runs[: len(hashes) - i] * np.uint64(0x9E3779B97F4A7C15) + hashes[i:])
     sets = []
     for start, n in zip(first[:-1].tolist(), counts.tolist()):
@@ -76,7 +77,7 @@ def minima(shingles: np.ndarray, first: np.ndarray, n: int) -> np.ndarray:
 def signatures(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Per document: the size and a digest of its shingle set, and one byte of each minimum.
 
-    ``ROWS`` of these bytes, one after another, are a band.
+    ``ROWS`` of these bytes, one after another, are a band, for ``BANDS`` bands.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,7 +86,7 @@ def signatures(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
                 shingles, first = shingle_sets(part.column("text"))
                 sizes = np.diff(first)
                 some = np.flatnonzero(sizes)
-                least = minima(shingles, first, BANDS * ROWS)
+                least = minima(shingles, first, MINIMA)
                 digests: list[bytes | None] = [None] * len(part)
                 marks: list[bytes | None] = [None] * len(part)
                 low = mix(least).astype(np.uint8)
@@ -138,7 +139,7 @@ def _agreement(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def _matrix(column: pa.Array) -> np.ndarray:
     """The minima of many sets, one row each."""
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, BANDS * ROWS)
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, MINIMA)
 
 
 def likely_links(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
@@ -170,12 +171,12 @@ def cross_pairs(members: DataFrame, least: float, block: int = 500) -> DataFrame
         band, same = table.column("band")[0].as_py(), table.column("low")[0].as_py() == table.column("high")[0].as_py()
         left = np.flatnonzero(side == 0)
         right = left if same else np.flatnonzero(side == 1)
-        found_a, found_b = [], []
+        found_a, found_b, banded = [], [], BANDS * ROWS
         for i in left.tolist():
             others = right[component[right] != component[i]]
             others = others[ids[others] > ids[i]] if same else others
             others = others[_agreement(marks[others], marks[i]) >= least]
-            common = (marks[others] == marks[i]).reshape(-1, BANDS, ROWS).all(axis=2)
+            common = (marks[others, :banded] == marks[i, :banded]).reshape(-1, BANDS, ROWS).all(axis=2)
             others = others[common.argmax(axis=1) == band]
             found_a.append(np.full(len(others), ids[i]))
             found_b.append(ids[others])
@@ -198,8 +199,8 @@ def cross_pairs(members: DataFrame, least: float, block: int = 500) -> DataFrame
     return rows.groupBy("key", "low", "high").applyInArrow(compare, "a bigint, b bigint")
 
 
-def confirmed_links(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets share at least ``percent`` percent of their union."""
+def written_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The full shingle sets of the documents in ``ids``, written once."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -208,6 +209,13 @@ def confirmed_links(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFram
                 held = [shingles[s:e].tobytes() for s, e in zip(first, first[1:])]
                 yield pa.record_batch({"id": part.column("doc_id"), "shingles": pa.array(held, pa.binary())})
 
+    sets = docs.join(ids, "doc_id", "left_semi").mapInArrow(build, "id bigint, shingles binary")
+    return materialized(sets, "shingle-sets")
+
+
+def confirmed_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full shingle sets share at least ``percent`` percent of their union."""
+
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -217,9 +225,6 @@ def confirmed_links(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFram
                 keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = docs.join(ids, "doc_id", "left_semi").mapInArrow(build, "id bigint, shingles binary")
-    sets = materialized(sets, "shingle-sets")
     left, right = (sets.select(F.col("id").alias(k), F.col("shingles").alias(v)) for k, v in (("a", "left"), ("b", "right")))
     both = pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
     return materialized(both.mapInArrow(confirm, "a bigint, b bigint"), "confirmed-links")
@@ -256,10 +261,11 @@ def near_duplicates(
         F.count(F.lit(1)).alias("members"), F.min_by("doc_id", F.xxhash64("doc_id", "key")).alias("pivot")
     )
     members = materialized(banded.join(buckets.where("members > 1"), "key"), "buckets")
-    least = percent / 100 - 0.1  # four standard deviations of the estimate below the threshold
+    least = percent / 100 - 0.06  # almost four standard deviations of the estimate below the threshold
     pairs = members.select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b"))
     likely = materialized(likely_links(pairs.where("a != b").distinct(), sets, least), "likely-links")
-    links = confirmed_links(likely, docs, percent)
+    full = written_sets(docs, members.select("doc_id").distinct())
+    links = confirmed_links(likely, full, percent)
 
     # What the pivots left apart meets within its buckets.
     joined = components(links).withColumnRenamed("id", "doc_id")
@@ -268,7 +274,7 @@ def near_duplicates(
     mixed = members.groupBy("key").agg(F.min("component_id").alias("x"), F.max("component_id").alias("y")).where("x != y")
     apart = members.join(mixed.select("key"), "key", "left_semi").join(sets, "doc_id")
     crossing = cross_pairs(apart, least).distinct().join(likely, ["a", "b"], "left_anti")
-    links = links.union(confirmed_links(materialized(crossing, "likely-links"), docs, percent))
+    links = links.union(confirmed_links(materialized(crossing, "likely-links"), full, percent))
 
     joined = components(links).withColumnRenamed("id", "class_id")
     found = classes.join(joined, "class_id", "left").select("digest", F.coalesce("component_id", "class_id").alias("component_id"))
