@@ -118,7 +118,8 @@ def mix(sized: DataFrame, rows: DataFrame | None = None, seed: int = 17, **targe
     Null sources form one source, in the last place; empty documents take no
     words; rows with equal ids and sizes share their draw; no rows give no rows.
     """
-    plan = sampling_plan(sized, seed, **targets).withColumnRenamed("source", "of_source")
+    # Written, the plan has a known size: with few sources Spark sends it to every task, and the documents stay where they are.
+    plan = materialized(sampling_plan(sized, seed, **targets), "mix-plan").withColumnRenamed("source", "of_source")
     rows = sized if rows is None else rows
     chosen = rows.join(plan, F.col("source").eqNullSafe(F.col("of_source")))
     copies = F.col("epochs") + F.when(_key(seed) <= F.col("cut"), 1).otherwise(0)
