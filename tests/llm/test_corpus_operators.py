@@ -99,7 +99,7 @@ def test_token_files_match_direct_encoding(spark, docs):
 
     encode = piece_encoder(tokenizer_file("piece_bpe_32k.model"))
     folder = new_run_folder(spark, "tokens")
-    counts = {r.doc_id: r.n_tokens for r in token_files.token_counts(docs, folder, shards=3).collect()}
+    counts = {r.doc_id: r.n_tokens for r in token_files.token_counts(docs.repartition(3), folder).collect()}
     assert counts == {i: len(encode([t or ""])[0]) for i, t in enumerate(TEXTS)}
     whole = sorted((r.shard, r.place, r.n_tokens) for r in token_files.document_lengths(spark, folder).collect())
     assert whole == sorted((r.shard, r.place, r.n_tokens) for r in token_files.document_lengths(spark, folder, block=7).collect())
