@@ -130,19 +130,11 @@ def slim_reviews(reviews: DataFrame) -> DataFrame:
     return reviews.select(*keep)
 
 
-def write_extracts(
-    enriched: DataFrame,
-    monthly: DataFrame,
-    cats: DataFrame,
-    lite: DataFrame,
-    folder: str,
-    review_rows: int | None = None,
-) -> list[tuple[str, int]]:
-    """Write the four dashboard files into ``folder``; return (file, data rows) per file.
-
-    ``enriched``, ``monthly`` and ``cats`` are read twice (counted, then
-    written), so callers pass written or persisted tables.  The light review
-    extract is counted while it is written, unless ``review_rows`` is given.
+def write_summaries(enriched: DataFrame, monthly: DataFrame, cats: DataFrame, folder: str) -> list[tuple[str, int]]:
+    """Write the business, monthly and category files into ``folder``; return (file, data rows) per file.
+
+    Each table is read twice (counted, then written), so callers pass written
+    or persisted tables.
     """
     counts = [
         (BUSINESSES_FILE, enriched.count()),
@@ -152,13 +144,7 @@ def write_extracts(
     export_businesses_csv(enriched, folder)
     export_monthly_csv(monthly, folder)
     export_categories_csv(cats, folder)
-    if review_rows is None:
-        written = Observation("reviews_lite")
-        export_reviews_csv(lite.observe(written, F.count(F.lit(1)).alias("rows")), folder)
-        review_rows = written.get["rows"]
-    else:
-        export_reviews_csv(lite, folder)
-    return counts + [(REVIEWS_FILE, review_rows)]
+    return counts
 
 
 def category_extract(enriched: DataFrame, minimum_support: int = 50) -> DataFrame:
@@ -180,7 +166,10 @@ def write_dashboard(reviews: DataFrame, folder: str, minimum_support: int = 50)
         enriched = written(business.businesses_enriched(rollup), "enriched")
         monthly = written(temporal.monthly_reviews(slim), "monthly")
         cats = written(category_extract(enriched, minimum_support), "categories")
-        counts = write_extracts(enriched, monthly, cats, temporal.reviews_lite(slim), folder)
+        counts = write_summaries(enriched, monthly, cats, folder)
+        rows = Observation("reviews_lite")
+        export_reviews_csv(temporal.reviews_lite(slim).observe(rows, F.count(F.lit(1)).alias("rows")), folder)
+        counts.append((REVIEWS_FILE, rows.get["rows"]))
     return spark.createDataFrame(counts, "output string, rows bigint")
 
 

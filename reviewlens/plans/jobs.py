@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewlens.operators import business, categories, distributions, geo, profiling, temporal
 from reviewlens.plans import dashboard
 from reviewlens.plans.storage import materialized, new_run_folder
+from reviewlens.sources.parts import read_table
 from reviewlens.sources.reviews import review_columns
 from reviewlens.sources.tables import TableSet
 
@@ -45,8 +46,8 @@ def column_audit(spark: SparkSession, root: str) -> DataFrame:
 def review_input_checks(spark: SparkSession, root: str) -> DataFrame:
     tables = TableSet(root)
     raw = [
-        ("reviews_enriched", spark.read.option("mergeSchema", "true").parquet(tables.path(tables.enriched))),
-        ("reviews_legacy", spark.read.option("mergeSchema", "true").parquet(tables.path(tables.legacy))),
+        ("reviews_enriched", read_table(spark, tables.path(tables.enriched))),
+        ("reviews_legacy", read_table(spark, tables.path(tables.legacy))),
     ]
     return profiling.review_input_checks(raw)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -27,3 +28,8 @@ def read_parts(spark: SparkSession, paths: str | Sequence[str]) -> list[DataFram
     for file in spark.read.parquet(*paths).inputFiles():
         groups.setdefault(spark.read.parquet(file).schema.json(), []).append(file)
     return [spark.read.parquet(*files) for _, files in sorted(groups.items(), key=lambda g: g[1])]
+
+
+def read_table(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """All part files under ``paths`` as one table, with absent columns null and number types widened."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), read_parts(spark, paths))

@@ -81,4 +81,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     Quoted empty fields read as empty text and unquoted empty fields as null,
     so both survive the round trip.
     """
-    return spark.read.schema(schema).options(**_READ_OPTIONS).csv(current_csv(spark, path))
+    return read_csv_folders(spark, [current_csv(spark, path)], schema)
+
+
+def read_csv_folders(spark: SparkSession, folders: list[str], schema: T.StructType) -> DataFrame:
+    """Read folders of CSV parts written with ``CSV_OPTIONS`` as one table."""
+    return spark.read.schema(schema).options(**_READ_OPTIONS).csv(folders)

@@ -87,10 +87,9 @@ class VersionedTable:
         found = self.latest(before)
         return None if found is None else self.spark.read.parquet(found[1])
 
-    def read_upto(self, last: int) -> DataFrame | None:
-        """The union of committed versions ``0..last``, for tables whose versions are increments."""
-        folders = [f for n, f in sorted(self.committed().items()) if n <= last]
-        return self.spark.read.parquet(*folders) if folders else None
+    def folders_upto(self, last: int) -> list[str]:
+        """The folders of committed versions ``0..last``, for tables whose versions are increments."""
+        return [f for n, f in sorted(self.committed().items()) if n <= last]
 
     def new_folder(self, version: int) -> str:
         """An unused folder name for an attempt at ``version``."""

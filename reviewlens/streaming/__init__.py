@@ -8,7 +8,7 @@ repeats input.
 
 from reviewlens.streaming.locations import business_geo_upsert, read_location_table
 from reviewlens.streaming.monthly import monthly_reviews_stream, read_monthly_table
-from reviewlens.streaming.refresh import current_dashboard, dashboard_incremental_refresh, published_counts
+from reviewlens.streaming.refresh import current_dashboard, current_reviews, dashboard_incremental_refresh, published_counts
 from reviewlens.streaming.rollup import business_rollup_stream, read_business_table
 from reviewlens.streaming.sources import geo_stream, review_stream
 from reviewlens.sources.versions import VersionedTable
@@ -18,6 +18,7 @@ __all__ = [
     "business_geo_upsert",
     "business_rollup_stream",
     "current_dashboard",
+    "current_reviews",
     "dashboard_incremental_refresh",
     "geo_stream",
     "monthly_reviews_stream",

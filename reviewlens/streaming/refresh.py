@@ -8,12 +8,13 @@ delivered files:
   quadrants and category means are recomputed globally on every refresh,
   because the score bounds depend on every business;
 * per-month review counts and star sums;
-* the light review rows of each batch, kept as one increment per batch.
+* the light review rows, to which each batch adds its own CSV parts.
 
-After the states are committed, the four CSV files are written into a fresh
-output version folder, which becomes visible to readers only when its commit
-marker appears, so readers see either the previous four files or the new four,
-never a mix.  The stream's checkpoint records which files were handed out, and
+After that, the other three CSV files are written into a fresh output version
+folder, which becomes visible to readers only when its commit marker appears.
+The light extract of a version consists of the parts of all batches up to that
+version, so readers see either the previous four files or the new four, never
+a mix, and no refresh writes earlier reviews again.  The stream's checkpoint records which files were handed out, and
 a replayed batch rebuilds the same versions from the same base, so a refresh
 stopped part way and restarted leaves the same outputs as a single run: no
 file is counted twice or skipped.
@@ -30,7 +31,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reviewlens.functions.columns import month_start
 from reviewlens.operators import business, temporal
-from reviewlens.plans.dashboard import category_extract, slim_reviews, write_extracts
+from reviewlens.plans.dashboard import REVIEWS_FILE, REVIEWS_LITE_SCHEMA, category_extract, slim_reviews, write_summaries
+from reviewlens.sources.sinks import CSV_OPTIONS, read_csv_folders
 from reviewlens.streaming.rollup import finish_rollup, merge_states, rollup_state
 from reviewlens.streaming.runner import start_batches
 from reviewlens.sources.versions import MARKER, VersionedTable, touch
@@ -80,7 +82,7 @@ class DashboardRefresh:
         root = state_root.rstrip("/")
         self.businesses = VersionedTable(spark, f"{root}/businesses")
         self.months = VersionedTable(spark, f"{root}/months")
-        self.lite = VersionedTable(spark, f"{root}/reviews_lite", keep=None)
+        self.reviews = VersionedTable(spark, f"{self.output_root}/{REVIEWS_FILE}", keep=None)
         self.outputs = VersionedTable(spark, self.output_root)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -93,12 +95,16 @@ class DashboardRefresh:
             months = self.months.write(
                 batch_id, merge_month_states(self.months.read(before=batch_id), month_state(slim))
             )
-            self.lite.write(batch_id, temporal.reviews_lite(slim))
+            lite = temporal.reviews_lite(slim).select(*REVIEWS_LITE_SCHEMA.names)
+            parts = self.reviews.new_folder(batch_id)
+            lite.write.options(**CSV_OPTIONS).csv(parts)
+            self.reviews.commit(parts)
+            added = lite.count()
         finally:
             slim.unpersist()
-        self.publish(batch_id, biz, months)
+        self.publish(batch_id, biz, months, added)
 
-    def publish(self, batch_id: int, biz_folder: str, months_folder: str) -> str:
+    def publish(self, batch_id: int, biz_folder: str, months_folder: str, added_reviews: int) -> str:
         """Write the dashboard of the committed states into a new output version."""
         spark = self.spark
         folder = f"{self.output_root}/v={batch_id:012d}-{uuid.uuid4().hex}"
@@ -107,9 +113,12 @@ class DashboardRefresh:
         )
         monthly = finish_months(spark.read.parquet(months_folder))
         cats = category_extract(enriched, self.minimum_support).persist(StorageLevel.MEMORY_AND_DISK)
-        lite = self.lite.read_upto(batch_id)
+        before = self.outputs.latest(before=batch_id)
+        if before:
+            counted = spark.read.parquet(f"{before[1]}/{COUNTS_FOLDER}").where(F.col("output") == REVIEWS_FILE)
+            added_reviews += counted.first().rows
         try:
-            counts = write_extracts(enriched, monthly, cats, lite, folder, lite.count())
+            counts = [*write_summaries(enriched, monthly, cats, folder), (REVIEWS_FILE, added_reviews)]
         finally:
             enriched.unpersist()
             cats.unpersist()
@@ -135,11 +144,20 @@ def dashboard_incremental_refresh(
 
 
 def current_dashboard(spark: SparkSession, output_root: str) -> str | None:
-    """Folder of the newest published dashboard under ``output_root``."""
+    """Folder of the newest published business, monthly and category files under ``output_root``."""
     found = VersionedTable(spark, output_root).latest()
     return None if found is None else found[1]
 
 
+def current_reviews(spark: SparkSession, output_root: str) -> DataFrame | None:
+    """The light review extract of the newest published dashboard."""
+    found = VersionedTable(spark, output_root).latest()
+    if found is None:
+        return None
+    parts = VersionedTable(spark, f"{output_root.rstrip('/')}/{REVIEWS_FILE}").folders_upto(found[0])
+    return read_csv_folders(spark, parts, REVIEWS_LITE_SCHEMA)
+
+
 def published_counts(spark: SparkSession, output_root: str) -> DataFrame | None:
     """Rows written per file by the newest published dashboard: (output, rows)."""
     folder = current_dashboard(spark, output_root)

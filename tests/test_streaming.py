@@ -6,24 +6,34 @@ from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from reviewlens.operators.business import business_rollup
 from reviewlens.operators.geo import current_locations
 from reviewlens.operators.temporal import monthly_reviews
+from reviewlens.plans import dashboard
 from reviewlens.sources.geo import load_business_geo
 from reviewlens.sources.reviews import load_review_parts
+from reviewlens.sources.sinks import read_csv
 from reviewlens.streaming import (
     VersionedTable,
     business_geo_upsert,
     business_rollup_stream,
+    current_dashboard,
+    current_reviews,
+    dashboard_incremental_refresh,
     geo_stream,
     monthly_reviews_stream,
+    published_counts,
     read_business_table,
     read_location_table,
     read_monthly_table,
     review_stream,
 )
 
+from reviewlens.streaming.refresh import DashboardRefresh
+
 from comparison import assert_same
 
 
@@ -95,6 +105,45 @@ def test_monthly_stream_equals_batch_series(spark, tmp_path):
     assert_same(read_monthly_table(spark, table).collect(), batch, ordered=True)
 
 
+def test_refresh_equals_a_full_dashboard_after_a_stop(spark, tmp_path, monkeypatch):
+    state, output, checkpoint = (str(tmp_path / n) for n in ("state", "dashboard", "checkpoint"))
+    publish = DashboardRefresh.publish
+    sizes = []
+
+    def run(landing):
+        def refresh():
+            stream = review_stream(spark, [landing], [spark.read.parquet(landing).schema], 1)
+            dashboard_incremental_refresh(stream, state, output, checkpoint, minimum_support=1).awaitTermination()
+
+        if len(sizes) == 1:
+            # The second refresh stops after its reviews are written but before it publishes.
+            def stop(*args):
+                raise RuntimeError("stopped")
+
+            monkeypatch.setattr(DashboardRefresh, "publish", stop)
+            with pytest.raises(StreamingQueryException):
+                refresh()
+            assert current_reviews(spark, output).count() == sizes[0]
+            monkeypatch.setattr(DashboardRefresh, "publish", publish)
+        refresh()
+        sizes.append(current_reviews(spark, output).count())
+
+    landing = _deliver_waves(tmp_path, run)
+    assert sizes == [2, 5, 7]
+    full = str(tmp_path / "full")
+    counts = dashboard.write_dashboard(load_review_parts(spark, [landing]), full, minimum_support=1)
+    assert_same(published_counts(spark, output).collect(), counts.collect())
+    for name, schema in (
+        (dashboard.BUSINESSES_FILE, dashboard.ENRICHED_SCHEMA),
+        (dashboard.MONTHLY_FILE, dashboard.MONTHLY_SCHEMA),
+        (dashboard.CATEGORIES_FILE, dashboard.CATEGORIES_SCHEMA),
+    ):
+        refreshed = read_csv(spark, f"{current_dashboard(spark, output)}/{name}", schema)
+        assert_same(refreshed.collect(), read_csv(spark, f"{full}/{name}", schema).collect())
+    lite = read_csv(spark, f"{full}/{dashboard.REVIEWS_FILE}", dashboard.REVIEWS_LITE_SCHEMA)
+    assert_same(current_reviews(spark, output).collect(), lite.collect())
+
+
 def _geo_file(folder, name, rows):
     # Made-up location records for the test.
     cols = list(zip(*rows))
