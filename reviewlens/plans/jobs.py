@@ -10,12 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlens.operators import business, categories, distributions, geo, profiling, temporal
+from reviewlens.operators import business, categories, distributions, geo, market, profiling, release, temporal
 from reviewlens.plans import dashboard
 from reviewlens.plans.storage import materialized, new_run_folder
 from reviewlens.sources.parts import read_table
+from reviewlens.sources.reviews import load_review_parts as load_parts
 from reviewlens.sources.reviews import review_columns
 from reviewlens.sources.tables import TableSet
+from reviewlens.sources.versions import VersionedTable
 
 
 def reviews(spark: SparkSession, root: str, keep_order: bool = True) -> DataFrame:
@@ -252,3 +254,46 @@ def export_reviews_csv(spark: SparkSession, root: str, folder: str | None = None
 def dashboard_export_run(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     folder = folder or new_run_folder(spark, "dashboard")
     return dashboard.dashboard_export_run(spark, root, folder)
+
+
+def reviews_release(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Every review once, in its latest version, with consistent business attributes and location.
+
+    Writes the tables ``quarantine`` (rows without a review or business id, every
+    copy kept) and ``reviews`` into ``folder``, replacing earlier ones for their
+    readers, and returns the released reviews.
+    """
+    folder = folder or new_run_folder(spark, "release")
+    rows = reviews(spark, root)
+    released = release.release(rows, rollup_base(spark, root), business_geo_current(spark, root))
+    VersionedTable(spark, f"{folder}/quarantine").replace(review_columns(rows.where(~release.has_keys())))
+    return VersionedTable(spark, f"{folder}/reviews").replace(released)
+
+
+def publish_reviews(spark: SparkSession, parts: str, folder: str) -> DataFrame:
+    """One uniform review table from part files that differ in columns and number types, replacing the earlier one in ``folder``."""
+    return VersionedTable(spark, folder).replace(load_parts(spark, [parts], keep_order=False))
+
+
+def category_complaint_terms(spark: SparkSession, root: str, minimum: int = 50, top: int = 20) -> DataFrame:
+    released = release.release(reviews(spark, root), rollup_base(spark, root))
+    needed = released.select("text", "review_stars", "categories")
+    return release.complaint_terms(materialized(needed, "released-texts"), minimum, top)
+
+
+def _market(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The scored businesses with their locations, written once, and the categories with enough businesses."""
+    merged = materialized(merged_locations(spark, root), "located")
+    return merged, categories.with_min_support(categories.category_stats(categories.explode_categories(merged)))
+
+
+def city_category_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return market.city_category_gaps(*_market(spark, root))
+
+
+def nearby_competition(spark: SparkSession, root: str, radius_km: float = 1.0) -> DataFrame:
+    return market.nearby_competition(materialized(merged_locations(spark, root), "located"), radius_km)
+
+
+def rating_factors(spark: SparkSession, root: str, penalty: float = 1.0) -> DataFrame:
+    return market.rating_factors(*_market(spark, root), penalty)

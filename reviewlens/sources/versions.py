@@ -108,6 +108,11 @@ class VersionedTable:
         self._drop_own_old_versions()
         return folder
 
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` as the next version and read them back."""
+        latest = self.latest()
+        return self.spark.read.parquet(self.write(latest[0] + 1 if latest else 0, rows))
+
     def _drop_own_old_versions(self) -> None:
         """Remove this object's folders of all but its ``keep`` newest version numbers.
 
