@@ -150,9 +150,13 @@ def attribute_conflicts(reviews: DataFrame) -> DataFrame:
 
     Counts distinct non-null names, category lists, star ratings and declared
     review counts per business and keeps those where any count exceeds one.
+    Repeated combinations are dropped first, as counting several distinct
+    columns copies each row once per column.
     """
     counts = (
         reviews.where(F.col("business_id").isNotNull())
+        .select("business_id", *BUSINESS_ATTRIBUTES)
+        .distinct()
         .groupBy("business_id")
         .agg(
             F.count_distinct("business_name").alias("names"),

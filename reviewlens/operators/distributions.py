@@ -92,12 +92,14 @@ def exact_quantiles(
     names: Sequence[str] | None = None,
     count_name: str | None = None,
     ranges: int = 4096,
+    times: str | None = None,
 ) -> DataFrame:
     """Exact quantiles of ``value`` per ``key`` with linear interpolation.
 
     For ``n`` values the quantile ``q`` sits at rank ``h = q * (n - 1)`` and is
     interpolated between the values at ranks ``floor(h)`` and ``ceil(h)``.
-    ``count_name`` adds the number of values.
+    ``count_name`` adds the number of values.  ``times`` names a column that says
+    how often a row's value occurs, for values that are counted already.
 
     A key's values are never gathered in one task: equal values are counted
     first, each key's span is cut into ``ranges`` equal ranges, the totals of
@@ -105,8 +107,9 @@ def exact_quantiles(
     the range completes the rank.  Only the rows at the wanted ranks remain.
     """
     names = list(names or [f"p{int(round(q * 100))}" for q in probs])
-    vals = long.select(key, value).where(F.col(value).isNotNull())
-    distinct = vals.groupBy(key, value).agg(F.count(F.lit(1)).alias("_cnt"))
+    occurs = F.col(times) if times else F.lit(1)
+    vals = long.select(key, value, occurs.cast("long").alias("_times")).where(F.col(value).isNotNull())
+    distinct = vals.groupBy(key, value).agg(F.sum("_times").alias("_cnt"))
     bounds = distinct.groupBy(key).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"), F.sum("_cnt").alias("_n"))
     width = F.when(F.col("_hi") > F.col("_lo"), F.col("_hi") - F.col("_lo")).otherwise(1.0)
     part = F.floor((F.col(value) - F.col("_lo")) / width * ranges)

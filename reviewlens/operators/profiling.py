@@ -157,18 +157,21 @@ def user_review_summary(reviews: DataFrame) -> DataFrame:
     )
 
 
-def review_length_by_stars(reviews: DataFrame) -> DataFrame:
+def text_lengths(reviews: DataFrame) -> DataFrame:
+    """How many reviews there are per star value and text length in characters; rows without either are left out."""
+    rated = reviews.where(F.col("review_stars").isNotNull() & F.col("text").isNotNull())
+    return rated.groupBy("review_stars", F.length("text").cast("double").alias("length")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def review_length_by_stars(lengths: DataFrame) -> DataFrame:
     """Per review star value: reviews with text, and exact quartiles of text length in characters.
 
-    Rows without stars or text are left out.  Quartiles interpolate linearly
-    (see ``exact_quantiles``); the lengths are counted per (star value,
-    length) first, so the work per star value is bounded by the number of
-    distinct lengths, not by the number of reviews.
+    ``lengths`` comes from ``text_lengths``.  It is read several times, so callers
+    write it first; it is bounded by the number of distinct lengths, not by the
+    number of reviews.  Quartiles interpolate linearly (see ``exact_quantiles``).
     """
-    lengths = reviews.where(F.col("review_stars").isNotNull() & F.col("text").isNotNull()).select(
-        "review_stars", F.length("text").cast("double").alias("length")
-    )
-    return exact_quantiles(lengths, "review_stars", "length", QUARTILES, ["p25", "p50", "p75"], "reviews").orderBy("review_stars")
+    names = ["p25", "p50", "p75"]
+    return exact_quantiles(lengths, "review_stars", "length", QUARTILES, names, "reviews", times="n").orderBy("review_stars")
 
 
 CHECK_NAMES = (

@@ -182,7 +182,8 @@ def user_review_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def review_length_by_stars(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.review_length_by_stars(reviews(spark, root, keep_order=False))
+    lengths = profiling.text_lengths(reviews(spark, root, keep_order=False))
+    return profiling.review_length_by_stars(materialized(lengths, "text-lengths"))
 
 
 def business_geo_current(spark: SparkSession, root: str) -> DataFrame:
