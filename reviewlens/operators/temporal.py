@@ -65,9 +65,8 @@ def business_rating_trend(reviews: DataFrame) -> DataFrame:
     year).  Follows each business's rating over time, to find ratings that
     improve while the business is still little known.  Partial aggregation
     keeps even the busiest business to one row per year and input partition
-    before the shuffle, and the window over each business then sees one row
-    per year; the window reuses the aggregate's partitioning on
-    ``business_id`` with no second shuffle.
+    before the shuffle.  The window over each business needs a second one, of
+    one row per business and year.
     """
     yearly = (
         reviews.where(F.col("business_id").isNotNull() & F.col("date").isNotNull())
