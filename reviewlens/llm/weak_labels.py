@@ -21,6 +21,7 @@ from reviewlens.plans.storage import materialized
 
 BITS = 18
 ABSTAIN = 2
+JUNK_LABELLERS = 5  # the other labellers vote on abuse
 
 # English insults, in three overlapping lists so that their labellers can be compared.
 INSULTS = (
@@ -36,6 +37,14 @@ def _share(hit: np.ndarray, words: Words) -> np.ndarray:
     return (sums[words.first[1:]] - sums[words.first[:-1]]) / np.maximum(np.diff(words.first), 1)
 
 
+def _echoes(lower: Words) -> np.ndarray:
+    """The share of each document's words that repeat the word before them."""
+    again = np.zeros(len(lower.hashes), bool)
+    again[1:] = lower.hashes[1:] == lower.hashes[:-1]
+    again[lower.first[:-1][np.diff(lower.first) > 0]] = False
+    return _share(again, lower)
+
+
 def labeller_votes(words: Words, lower: Words) -> np.ndarray:
     """One row per document: votes on junk, then votes on abuse."""
     n = np.diff(words.first)
@@ -44,11 +53,13 @@ def labeller_votes(words: Words, lower: Words) -> np.ndarray:
     shout = _share((last == ord("!")) | ((first >= 65) & (first <= 90)), words)
     size = _share((words.ends - words.starts) > 14, words)
     stops = _share((words.ends - words.starts) <= 3, words)
+    echoes = _echoes(lower)
     votes = [
         np.where(symbol > 0.2, 1, np.where(symbol < 0.02, 0, ABSTAIN)),
         np.where(shout > 0.4, 1, np.where(shout < 0.25, 0, ABSTAIN)),
         np.where((n < 10) | (size > 0.5), 1, np.where(size < 0.3, 0, ABSTAIN)),
         np.where(stops < 0.1, 1, np.where(stops > 0.2, 0, ABSTAIN)),
+        np.where(echoes > 0.2, 1, np.where(echoes < 0.05, 0, ABSTAIN)),
     ]
     for i, terms in enumerate(INSULTS):
         joined = " ".join(terms)
@@ -59,12 +70,18 @@ def labeller_votes(words: Words, lower: Words) -> np.ndarray:
 
 
 def features(words: Words, lower: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct hashed features of each document: how its words begin, in lower case, and how they end."""
+    """The distinct hashed features of each document.
+
+    They are how its words begin, in lower case, how they end, and how often a word follows itself.
+    """
     begins = hash_ranges(lower.data, lower.starts, np.minimum(lower.ends, lower.starts + 5))
     ends = hash_ranges(words.data, np.maximum(words.starts, words.ends - 2), words.ends)
     shift = np.uint64(64 - BITS + 1)
     hashed = np.concatenate([begins >> shift, (ends >> shift) + np.uint64(1 << (BITS - 1))]).astype(np.int64)
-    docs = np.concatenate([np.repeat(np.arange(len(w.first) - 1), np.diff(w.first)) for w in (lower, words)])
+    echoes = np.searchsorted([0.05, 0.2, 0.5], _echoes(lower))
+    hashed = np.concatenate([hashed, echoes])
+    docs = np.arange(len(words.first) - 1)
+    docs = np.concatenate([np.repeat(docs, np.diff(lower.first)), np.repeat(docs, np.diff(words.first)), docs])
     keys = np.unique((docs << BITS) | hashed)
     return keys & ((1 << BITS) - 1), np.searchsorted(keys >> BITS, np.arange(len(words.first)))
 
@@ -145,10 +162,10 @@ def classify(
     said = materialized(said, "votes")
 
     patterns = said.groupBy("votes", "junk", "abuse").count().collect()
-    labellers = (slice(0, 4), slice(4, None))
-    table = np.array([[*r.votes, r.junk, r.abuse] for r in patterns], np.int64).reshape(len(patterns), 9)
+    labellers = (slice(0, JUNK_LABELLERS), slice(JUNK_LABELLERS, None))
+    table = np.array([[*r.votes, r.junk, r.abuse] for r in patterns], np.int64).reshape(len(patterns), JUNK_LABELLERS + len(INSULTS) + 2)
     counts = np.array([r["count"] for r in patterns], float)
-    targets = [np.column_stack([table[:, :-2][:, labellers[i]], table[:, 7 + i]]) for i in (0, 1)]
+    targets = [np.column_stack([table[:, :-2][:, labellers[i]], table[:, i - 2]]) for i in (0, 1)]
     posteriors = [dict(zip(map(tuple, t.tolist()), estimate_accuracies(t, counts)[0])) for t in targets]
 
     order = [(F.col("junk") == ABSTAIN).cast("int"), F.xxhash64("doc_id"), "doc_id"]

@@ -6,11 +6,13 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from reviewlens.llm import chat, exact_dedup, mixing, near_dedup, packing, quality_rules, suffix_tree, token_files, warc, weak_labels
 from reviewlens.llm.tokens import json_encoder, tokenizer_file
+from reviewlens.llm.words import split_words
 from reviewlens.plans.storage import new_run_folder
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -215,6 +217,23 @@ def test_chat_round_trip_and_attachments(spark):
     assert digest.loss_sha256 == hashlib.sha256(trick.encode()).hexdigest() and digest.loss_chars == len(trick)
 
 
+def test_words_that_follow_themselves_count_within_their_document():
+    # Made up: the second text begins with the word that the first one ends in.
+    texts = pa.array(["a a b", "b c", None, "D d d d"])
+    assert weak_labels._echoes(split_words(texts)).tolist() == [1 / 3, 0, 0, 3 / 4]
+
+
+def test_a_larger_corpus_gives_a_richer_tree(spark, monkeypatch):
+    # Made up: sixty words, each of which is always followed by the next one.
+    sizes, grow = [], suffix_tree.Tree.gains
+    monkeypatch.setattr(suffix_tree.Tree, "gains", lambda tree: sizes.append(len(tree.states)) or grow(tree))
+    text = " ".join(f"{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(60))
+    for copies in (2, 2000):
+        rows = spark.range(copies).select(F.col("id").alias("doc_id"), F.lit(text).alias("text"), F.lit(True).alias("learn"))
+        suffix_tree.score_documents(rows).collect()
+    assert sizes[1] > 2 * sizes[0]
+
+
 def test_classifier_on_held_out_documents(spark):
     # Made up: noisy and insulting documents among plain ones; a third have no annotation.
     draw = np.random.default_rng(2)
