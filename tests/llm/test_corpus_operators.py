@@ -180,6 +180,15 @@ def test_suffix_tree_learns_an_order(spark):
     assert next(r for r in scored if r.doc_id == 0).base_score == pytest.approx(expected)
 
 
+def test_no_token_of_long_texts_is_more_than_certain(spark):
+    # Made up: texts of 700 words, so that end marks are rare, and single words to score.
+    draw = np.random.default_rng(4)
+    rows = [(i, " ".join(draw.choice(["a", "b", "c", "d"], 700)), True) for i in range(200)]
+    rows += [(1000 + i, t, False) for i, t in enumerate(["", "a", "b", "c", "d"])]
+    scored = suffix_tree.score_documents(spark.createDataFrame(rows, "doc_id long, text string, learn boolean")).collect()
+    assert max(r.score for r in scored) <= 0
+
+
 def test_archive_round_trip(spark):
     page = "<p>" + "x" * 200
     rows = [(3, "http://a", page), (1, "http://b\r\nX: y", page), (2, None, "<p>"), (4, "u", "<p>"), (5, "u", None)]
