@@ -80,7 +80,7 @@ def sampling_plan(sized: DataFrame, seed: int, **targets) -> DataFrame:
     ranges = keyed.groupBy("source", "range").agg(F.sum("size").alias("words"))
     ranges = materialized(ranges, "mix-ranges")
     plan = source_targets(ranges.groupBy("source").agg(F.sum("words").alias("source_size")), **targets)
-    plan = plan.withColumn("epochs", F.coalesce(F.floor(F.col("target") / F.col("source_size")), F.lit(0)))
+    plan = plan.withColumn("epochs", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)))
     plan = plan.withColumn("budget", F.col("target") - F.col("epochs") * F.col("source_size"))
 
     in_order = Window.partitionBy("source").orderBy("range")
@@ -116,7 +116,7 @@ def mix(sized: DataFrame, rows: DataFrame | None = None, seed: int = 17, **targe
     arguments are those of ``source_targets``.
 
     Null sources form one source, in the last place; empty documents take no
-    words; rows with equal ids and sizes share their draw; no rows give no rows.
+    words, and a source of nothing else is not taken; rows with equal ids and sizes share their draw; no rows give no rows.
     """
     # Written, the plan has a known size: with few sources Spark sends it to every task, and the documents stay where they are.
     plan = materialized(sampling_plan(sized, seed, **targets), "mix-plan").withColumnRenamed("source", "of_source")

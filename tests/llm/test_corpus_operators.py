@@ -158,6 +158,15 @@ def test_mix_reaches_its_targets(spark):
     assert sum(targets.values()) == pytest.approx(1.5 * sum(r[2] for r in rows))
 
 
+def test_mix_with_a_source_without_words(spark):
+    full = [(i, "one two three four", "en", f"s{i % 2}") for i in range(40)]
+    blank = [(100, None, "en", "blank"), (101, "", "en", "blank"), (102, " \n", "en", "blank")]
+    mixed = mixing.mixed_documents(spark.createDataFrame(full + blank, SCHEMA)).collect()
+    assert {r.source for r in mixed} == {"s0", "s1"}
+    assert abs(len(mixed) - 1.5 * len(full)) <= 2
+    assert mixing.mixed_documents(spark.createDataFrame(blank, SCHEMA)).collect() == []
+
+
 def test_quality_measures(docs):
     for r in quality_rules.measure_quality(docs).collect():
         text = TEXTS[r.doc_id] or ""
