@@ -175,6 +175,33 @@ def test_quality_measures(docs):
         assert r.base_failed == (len(words) < 20 or 100 * r.n_repeat_words > 30 * len(words))
 
 
+# The first article of the Universal Declaration of Human Rights, in some scripts with everyday sentences made up for the test.
+PROSE = {
+    "Devanagari": "सभी मनुष्यों को गौरव और अधिकारों के मामले में जन्मजात स्वतन्त्रता और समानता प्राप्त है। उन्हें बुद्धि और अन्तरात्मा की देन प्राप्त है और परस्पर उन्हें भाईचारे के भाव से बर्ताव करना चाहिए। आज सुबह बहुत ठंड थी, इसलिए मेरी दादी ने चूल्हे पर चाय बनाई और हम सब आँगन में बैठकर पुराने दिनों की बातें करते रहे। दोपहर तक धूप निकल आई और बच्चे नदी के किनारे खेलने चले गए।",
+    "Gujarati": "પ્રતિષ્ઠા અને અધિકારોની દૃષ્ટિએ સર્વ માનવો જન્મથી સ્વતંત્ર અને સમાન હોય છે. તેમનામાં વિચારશક્તિ અને અંતઃકરણ હોય છે અને તેમણે પરસ્પર બંધુત્વની ભાવનાથી વર્તવું જોઇએ.",
+    "Tamil": "மனிதப் பிறிவியினர் சகலரும் சுதந்திரமாகவே பிறக்கின்றனர்; அவர்கள் மதிப்பிலும், உரிமைகளிலும் சமமானவர்கள், அவர்கள் நியாயத்தையும் மனச்சாட்சியையும் இயற்பண்பாகப் பெற்றவர்கள். அவர்கள் ஒருவருடனொருவர் சகோதர உணர்வுப் பாங்கில் நடந்துகொள்ளல் வேண்டும். இன்று காலை மழை பெய்தது, அதனால் நாங்கள் வீட்டில் இருந்து பழைய கதைகளைப் பேசினோம். மதியம் வெயில் வந்தது, குழந்தைகள் ஆற்றின் கரையில் விளையாடச் சென்றார்கள், அம்மா சமையல் செய்தார், அப்பா புத்தகம் படித்தார்.",
+    "Telugu": "ప్రతిపత్తిస్వత్వముల విషయమున మానవులెల్లరును జన్మతః స్వతంత్రులును సమానులును నగుదురు. వారు వివేదన-అంతఃకరణ సంపన్నులగుటచే పరస్పరము భ్రాతృభావముతో వర్తింపవలయును. ఈ రోజు ఉదయం వర్షం పడింది, అందుకే మేము ఇంట్లో కూర్చుని పాత కథలు చెప్పుకున్నాము.",
+    "Georgian": "ყველა ადამიანი იბადება თავისუფალი და თანასწორი თავისი ღირსებითა და უფლებებით. მათ მინიჭებული აქვთ გონება და სინდისი და ერთმანეთის მიმართ უნდა იქცეოდნენ ძმობის სულისკვეთებით.",
+    "Ethiopic": "የሰው ልጅ ሁሉ ሲወለድ ነጻና በክብርና በመብትም እኩልነት ያለው ነው። የተፈጥሮ ማስተዋልና ሕሊና ስላለው አንዱ ሌላውን በወንድማማችነት መንፈስ መመልከት ይገባዋል።",
+    "Hangul": "모든 인간은 태어날 때부터 자유로우며 그 존엄과 권리에 있어 동등하다. 인간은 천부적으로 이성과 양심을 부여받았으며 서로 형제애의 정신으로 행동하여야 한다. 오늘 아침에는 비가 많이 와서 우리는 집에서 오래된 이야기를 나누었다. 점심 때가 되자 해가 나왔고 아이들은 강가로 놀러 갔으며 할머니는 부엌에서 따뜻한 국을 끓이셨다.",
+    "Arabic": "يولد جميع الناس أحرارا متساوين في الكرامة والحقوق، وقد وهبوا عقلا وضميرا وعليهم أن يعامل بعضهم بعضا بروح الإخاء. كان الجو باردا هذا الصباح، فجلسنا في البيت نشرب الشاي ونتحدث عن الأيام القديمة. وعند الظهر أشرقت الشمس وذهب الأطفال للعب قرب النهر مع أصدقائهم.",
+    "Hebrew": "כל בני האדם נולדו בני חורין ושווים בערכם ובזכויותיהם. כולם חוננו בתבונה ובמצפון, לפיכך חובה עליהם לנהוג איש ברעהו ברוח של אחווה.",
+    "Greek": "Όλοι οι άνθρωποι γεννιούνται ελεύθεροι και ίσοι στην αξιοπρέπεια και τα δικαιώματα. Είναι προικισμένοι με λογική και συνείδηση, και οφείλουν να συμπεριφέρονται μεταξύ τους με πνεύμα αδελφοσύνης.",
+    "Cyrillic": "Все люди рождаются свободными и равными в своем достоинстве и правах. Они наделены разумом и совестью и должны поступать в отношении друг друга в духе братства.",
+}
+
+
+def test_prose_of_every_script_is_kept():
+    # Made up: Cherokee letters, which have no band, and noise that no script excuses.
+    draw = np.random.default_rng(6)
+    cherokee = " ".join("".join(map(chr, draw.integers(0x13A0, 0x13F0, 5))) for _ in range(40))
+    noise = [" ".join("*#" * (i % 5 + 1) + "→" * (i % 7) for i in range(60)), " ".join("क" * (i + 1) for i in range(40))]
+    texts = [*PROSE.values(), cherokee, *noise]
+    assert quality_rules.scripts(split_words(pa.array(texts))) == [*PROSE, "other", "Latin", "Devanagari"]
+    kept = quality_rules.Rules().measure(pa.array(texts), pa.array([None] * len(texts), pa.string()))["kept"]
+    assert kept.tolist() == [True] * (len(PROSE) + 1) + [False] * 2
+
+
 def test_suffix_tree_learns_an_order(spark):
     # Made up: "a" is always followed by "b", which single word shares can't tell.
     draw = np.random.default_rng(1)
