@@ -225,6 +225,16 @@ def test_no_token_of_long_texts_is_more_than_certain(spark):
     assert max(r.score for r in scored) <= 0
 
 
+def test_rare_contexts_of_a_large_corpus_are_learned(spark):
+    # Made up: each text ends in the same word, which makes up 0.14 % of the corpus and stands nowhere else.
+    draw = np.random.default_rng(4)
+    rows = [(i, " ".join([*draw.choice(["a", "b", "c", "d"], 699), "last"]), True) for i in range(200)]
+    rows.append((1000, "last", False))
+    scored = suffix_tree.score_documents(spark.createDataFrame(rows, "doc_id long, text string, learn boolean"))
+    last = scored.where("doc_id = 1000").first()
+    assert last.base_score + 2 < last.score <= 0
+
+
 def test_archive_round_trip(spark):
     page = "<p>" + "x" * 200
     rows = [(3, "http://a", page), (1, "http://b\r\nX: y", page), (2, None, "<p>"), (4, "u", "<p>"), (5, "u", None)]
@@ -270,10 +280,17 @@ def test_words_that_follow_themselves_count_within_their_document():
 
 def test_a_larger_corpus_gives_a_richer_tree(spark, monkeypatch):
     # Made up: sixty words, each of which is always followed by the next one.
-    sizes, grow = [], suffix_tree.Tree.gains
-    monkeypatch.setattr(suffix_tree.Tree, "gains", lambda tree: sizes.append(len(tree.states)) or grow(tree))
+    sizes, decide = [], suffix_tree.longer_contexts
+
+    def counted(level, least):
+        decided = decide(level, least)
+        sizes[-1] += decided.where("kept").select("context").distinct().count()
+        return decided
+
+    monkeypatch.setattr(suffix_tree, "longer_contexts", counted)
     text = " ".join(f"{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(60))
     for copies in (2, 2000):
+        sizes.append(1)  # the empty context
         rows = spark.range(copies).select(F.col("id").alias("doc_id"), F.lit(text).alias("text"), F.lit(True).alias("learn"))
         suffix_tree.score_documents(rows).collect()
     assert sizes[1] > 2 * sizes[0]
