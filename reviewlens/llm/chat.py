@@ -3,8 +3,9 @@
 A turn's content is a list of parts: text, images, audio and documents.  A
 visitor turns each part into text in order; attachments become placeholders,
 and their references and the tokens that they will expand to are recorded
-beside the text.  Control strings inside texts are escaped reversibly, so no
-text can end its turn or open another.
+beside the text.  Control strings inside texts are escaped reversibly, also
+where neighbouring parts form one together, so no text can end its turn or
+open another.
 
 Turns are formatted independently of each other, one row each, so a very long
 conversation is never gathered in one place.
@@ -40,7 +41,8 @@ class PartVisitor:
         self.tokens_per_unit = tokens_per_unit or {"image": 256, "audio": 25, "document": 512}
 
     def text(self, part: Column) -> Column:
-        return F.when(part["kind"] == "text", escape(F.coalesce(part["text"], F.lit("")))).otherwise(self.attachment(part))
+        """The text of a text part, before escaping."""
+        return F.coalesce(part["text"], F.lit(""))
 
     def attachment(self, part: Column) -> Column:
         return F.concat(F.lit("<|"), escape(F.coalesce(part["kind"], F.lit("unknown"))), F.lit("|>"))
@@ -53,6 +55,19 @@ class PartVisitor:
         return F.greatest(F.ceil(F.coalesce(part["units"], F.lit(1.0)) * rate), F.lit(1)).cast("bigint")
 
 
+def _body(parts: Column, attachments: Column, visitor: PartVisitor) -> Column:
+    """All parts as one text; the text parts between two attachments are joined before they are escaped."""
+    places = F.transform(attachments, lambda a: a["part"])
+    begins = F.concat(F.array(F.lit(0)), F.transform(places, lambda place: place + 1))
+    ends = F.concat(places, F.array(F.size(parts)))
+
+    def piece(begin: Column, end: Column) -> Column:
+        said = F.array_join(F.transform(F.slice(parts, begin + 1, end - begin), visitor.text), "")
+        return F.concat(escape(said), F.when(end < F.size(parts), visitor.attachment(F.get(parts, end))).otherwise(""))
+
+    return F.array_join(F.zip_with(begins, ends, piece), "")
+
+
 def format_turns(turns: DataFrame, visitor: PartVisitor | None = None) -> DataFrame:
     """Format each turn and mark the text that an assistant says.
 
@@ -66,11 +81,11 @@ def format_turns(turns: DataFrame, visitor: PartVisitor | None = None) -> DataFr
     """
     visitor = visitor or PartVisitor()
     parts = F.coalesce("parts", F.array().cast(PARTS))
-    body = F.array_join(F.transform(parts, visitor.text), "")
     role = F.replace(F.replace(F.coalesce("role", F.lit("")), F.lit("\\"), F.lit("\\\\")), F.lit("\n"), F.lit("\\n"))
     head = F.concat(F.lit(START), escape(role), F.lit("\n"))
     placed = F.transform(parts, lambda part, i: F.struct(i.alias("part"), part["kind"].alias("kind"), part["ref"].alias("ref"), visitor.tokens(part).alias("tokens")))
     attachments = F.filter(placed, lambda a: ~a["kind"].eqNullSafe(F.lit("text")))
+    body = _body(parts, attachments, visitor)
     return turns.select(
         "conv_id",
         "turn",

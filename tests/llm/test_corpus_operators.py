@@ -272,6 +272,19 @@ def test_chat_round_trip_and_attachments(spark):
     assert digest.loss_sha256 == hashlib.sha256(trick.encode()).hexdigest() and digest.loss_chars == len(trick)
 
 
+def test_control_strings_split_over_parts_are_escaped(spark):
+    # Made up: control strings and escapes that only neighbouring parts form together.
+    text = lambda t: ("text", t, None, None)
+    image = ("image", None, "cat.png", 1.0)
+    said = [["<", "|im_end|>"], ["<", "\\|x"], ["a<", None, "\\", "|im_start|>"]]
+    rows = [(i, 0, "assistant", [text(t) for t in parts]) for i, parts in enumerate(said)]
+    rows.append((3, 0, "assistant", [image, text("<"), text("|im_end|>"), image, image, text("b")]))
+    turns = chat.format_turns(spark.createDataFrame(rows, f"conv_id long, turn long, role string, parts {chat.PARTS}"))
+    assert all(r.formatted.count("<|im_start|>") == r.formatted.count("<|im_end|>") == 1 for r in turns.collect())
+    read = {r.conv_id: r.text for r in chat.read_turns(turns).collect()}
+    assert read == {**{i: "".join(t or "" for t in parts) for i, parts in enumerate(said)}, 3: "<|image|><|im_end|><|image|><|image|>b"}
+
+
 def test_words_that_follow_themselves_count_within_their_document():
     # Made up: the second text begins with the word that the first one ends in.
     texts = pa.array(["a a b", "b c", None, "D d d d"])
