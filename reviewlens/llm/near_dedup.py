@@ -243,8 +243,9 @@ def near_duplicates(
 
     Rows without an id are linked with nothing, have no component and are kept.
     Rows that repeat an id are judged each by its own text.  No rows give no
-    rows.  Other columns are ignored.  The bands find a pair at the threshold
-    with a chance above 0.99999; the full sets then decide.
+    rows.  Other columns are ignored.  At 75 percent, a pair at the threshold
+    passes both the bands and the comparison of minima with a chance above
+    0.99999; the full sets then decide.
     """
     docs = docs.select(docs[id_column].cast("bigint").alias("doc_id"), docs[text_column].cast("string").alias("text"))
     marked = materialized(signatures(docs), "signatures")
@@ -261,7 +262,7 @@ def near_duplicates(
         F.count(F.lit(1)).alias("members"), F.min_by("doc_id", F.xxhash64("doc_id", "key")).alias("pivot")
     )
     members = materialized(banded.join(buckets.where("members > 1"), "key"), "buckets")
-    least = percent / 100 - 0.06  # almost four standard deviations of the estimate below the threshold
+    least = percent / 100 - 0.08  # about five standard deviations of the estimate below the threshold
     pairs = members.select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b"))
     likely = materialized(likely_links(pairs.where("a != b").distinct(), sets, least), "likely-links")
     full = written_sets(docs, members.select("doc_id").distinct())

@@ -143,6 +143,14 @@ def test_near_duplicates_match_all_pairs(spark):
     }
 
 
+def test_near_duplicates_whose_minima_agree_less_than_their_sets(spark):
+    # Made up: three of four shingles are shared, but only 68.3 % of the minima are equal.
+    words = [f"w8018x{i}" for i in range(8)]
+    rows = [(1, " ".join(words)), (2, " ".join(words[:7]))]
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.component_id for r in found} == {1}
+
+
 def test_mix_reaches_its_targets(spark):
     rows = [(i, f"s{i % 4 if i % 3 else 0}", 20 + i % 50, 1.0) for i in range(4000)]
     sized = spark.createDataFrame(rows, "doc_id long, source string, size long, weight double")
