@@ -11,7 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm import exact_dedup, mixing, near_dedup, packing, quality_rules, suffix_tree, token_files, warc, weak_labels
+from reviewlens.llm import (
+    exact_dedup,
+    filter_audit,
+    mixing,
+    near_dedup,
+    ngram_join,
+    packing,
+    quality_rules,
+    suffix_tree,
+    token_files,
+    warc,
+    weak_labels,
+)
 from reviewlens.plans.storage import materialized, new_run_folder
 
 
@@ -78,3 +90,14 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         "doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents agree in at least nine tenths of their three-word shingles."""
+    return ngram_join.similar_documents(documents(spark, folder))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each text filter removes from each source, for every order of the filters."""
+    annotations = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet")
+    return filter_audit.audit_filters(documents(spark, folder), annotations)
