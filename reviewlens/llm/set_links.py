@@ -129,7 +129,8 @@ def cluster_links(sets: DataFrame, percent: int, block_sets: int = 2000, block_m
     """
 
     def compare(rows: DataFrame, *block: str) -> DataFrame:
-        rows = rows.select("cluster", *block, "id", "component", "members")
+        # Dealt by block: a join on the cluster alone would leave all blocks of a cluster to one task.
+        rows = rows.select("cluster", *block, "id", "component", "members").repartition("cluster", *block)
         return rows.groupBy("cluster", *block).applyInArrow(lambda t: _compare(t, percent), "a bigint, b bigint")
 
     def parts(n: Column, total: Column, share: int = 1) -> Column:
