@@ -195,7 +195,8 @@ def similar_documents(
                 held = [shingles[s:e].tobytes() for s, e in zip(first, first[1:])]
                 yield pa.record_batch({"id": part.column("id"), "cluster": part.column("cluster"), "members": pa.array(held, pa.binary())})
 
-    near = docs.withColumnRenamed("doc_id", "id").join(clusters, "id")
+    # The clusters grow with the documents, so the plan doesn't rest on their fitting into memory.
+    near = docs.withColumnRenamed("doc_id", "id").join(clusters.hint("merge"), "id")
     sets = materialized(near.mapInArrow(build, "id bigint, cluster bigint, members binary"), "shingle-sets")
     joined = components(cluster_links(sets, percent)).withColumnRenamed("id", "class_id")
 
