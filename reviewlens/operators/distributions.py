@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -84,6 +84,26 @@ def histogram(df: DataFrame, column: str, bins: int = 50) -> DataFrame:
     )
 
 
+def value_ranges(values: DataFrame, key: str, value: str, coarse: int = 32) -> DataFrame:
+    """Each row with ``_part``: which of ``coarse * coarse`` ranges of its key's values it lies in.
+
+    The ranges hold about equally many rows, however unevenly the values lie:
+    their limits are approximate quantiles, a small sketch per key.  They follow
+    the order of the values, and equal values share a range.
+    """
+    count = coarse * coarse
+    limits = F.percentile_approx(value, F.lit([i / count for i in range(count)]), F.lit(10 * count))
+    limits = values.groupBy(key).agg(limits.alias("_limits"))
+    firsts = F.transform(F.sequence(F.lit(0), F.lit(coarse - 1)), lambda i: F.get("_limits", i * coarse))
+
+    def below(among: Column) -> Column:
+        return F.size(F.filter(among, lambda limit: limit < F.col(value)))
+
+    ranged = values.join(limits.withColumn("_firsts", firsts), key).withColumn("_coarse", F.greatest(below(F.col("_firsts")), F.lit(1)) - 1)
+    fine = below(F.slice("_limits", F.col("_coarse") * coarse + 1, F.lit(coarse)))
+    return ranged.withColumn("_part", F.col("_coarse") * coarse + fine).drop("_limits", "_firsts", "_coarse")
+
+
 def exact_quantiles(
     long: DataFrame,
     key: str,
@@ -91,7 +111,6 @@ def exact_quantiles(
     probs: Sequence[float],
     names: Sequence[str] | None = None,
     count_name: str | None = None,
-    ranges: int = 4096,
     times: str | None = None,
 ) -> DataFrame:
     """Exact quantiles of ``value`` per ``key`` with linear interpolation.
@@ -102,18 +121,16 @@ def exact_quantiles(
     how often a row's value occurs, for values that are counted already.
 
     A key's values are never gathered in one task: equal values are counted
-    first, each key's span is cut into ``ranges`` equal ranges, the totals of
-    the ranges give each range its starting rank, and a running count within
-    the range completes the rank.  Only the rows at the wanted ranks remain.
+    first, each key's values are cut into ranges of about equally many, the
+    totals of the ranges give each range its starting rank, and a running count
+    within the range completes the rank.  Only the rows at the wanted ranks remain.
     """
     names = list(names or [f"p{int(round(q * 100))}" for q in probs])
     occurs = F.col(times) if times else F.lit(1)
     vals = long.select(key, value, occurs.cast("long").alias("_times")).where(F.col(value).isNotNull())
     distinct = vals.groupBy(key, value).agg(F.sum("_times").alias("_cnt"))
-    bounds = distinct.groupBy(key).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"), F.sum("_cnt").alias("_n"))
-    width = F.when(F.col("_hi") > F.col("_lo"), F.col("_hi") - F.col("_lo")).otherwise(1.0)
-    part = F.floor((F.col(value) - F.col("_lo")) / width * ranges)
-    ranged = distinct.join(bounds.drop("_n"), key).select(key, value, "_cnt", part.alias("_part"))
+    bounds = distinct.groupBy(key).agg(F.sum("_cnt").alias("_n"))
+    ranged = value_ranges(distinct, key, value)
 
     blocks = ranged.groupBy("_part", key).agg(F.sum("_cnt").alias("_block"))
     before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

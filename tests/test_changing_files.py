@@ -8,6 +8,7 @@ import pytest
 
 from reviewlens.plans import jobs
 from reviewlens.plans.dashboard import export_monthly_csv
+from reviewlens.sources import parts
 from reviewlens.sources.reviews import load_review_parts
 
 
@@ -41,6 +42,19 @@ def test_parts_with_other_columns_and_number_types(spark, tmp_path):
     assert rows.where("review_cool = 2").count() == 8
 
 
+def test_many_parts_are_not_read_one_by_one(spark, tmp_path, monkeypatch):
+    """A change of number types among many parts takes a few merges, and equal types are one table again."""
+    for i in range(48):
+        kind = float if 20 <= i < 37 else int
+        pq.write_table(part(i, 1, review_useful=[kind(i)]), tmp_path / f"{i:02}.parquet")
+    merges, merge = [], parts._mergeable
+    monkeypatch.setattr(parts, "_mergeable", lambda spark, files, paths: merges.append(len(files)) or merge(spark, files, paths))
+    tables = parts.read_parts(spark, str(tmp_path))
+    assert [t.count() for t in tables] == [20, 17, 11]
+    assert len(merges) < 30
+    assert load_review_parts(spark, [str(tmp_path)]).selectExpr("sum(review_useful)").first()[0] == sum(range(48))
+
+
 def test_files_that_land_in_mid_session_are_read(spark, tmp_path):
     for name in ("reviews_enriched.parquet", "reviews_legacy.parquet"):
         (tmp_path / name).mkdir()

@@ -3,7 +3,9 @@
 import numpy as np
 import pytest
 
-from reviewlens.operators.distributions import exact_quantiles, histogram, value_counts
+from pyspark.sql import functions as F
+
+from reviewlens.operators.distributions import exact_quantiles, histogram, value_counts, value_ranges
 from reviewlens.operators.profiling import describe, describe_approx
 
 PROBS = (0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0)
@@ -60,6 +62,17 @@ def test_histogram_of_constant_and_empty_columns(spark):
     assert (empty[0].bin_lo, empty[-1].bin_hi) == (0.0, 1.0)
 
 
+def test_one_extreme_value_leaves_the_others_spread(spark):
+    """The ranges that the tasks sort stay even, and the quantiles exact."""
+    values = spark.range(50_000).select(F.lit("k").alias("k"), (F.col("id") / 50_000).alias("v"))
+    values = values.union(spark.createDataFrame([("k", 1e300), ("other", 2.0)], "k string, v double"))
+    sizes = [r["count"] for r in value_ranges(values, "k", "v").groupBy("k", "_part").count().collect()]
+    assert len(sizes) > 500 and max(sizes) < 500
+    got = {r.k: r for r in exact_quantiles(values, "k", "v", [0.0, 0.25, 1.0], ["low", "q", "high"], "n").collect()}
+    assert (got["k"].low, got["k"].q, got["k"].high, got["k"].n) == (0.0, 0.25, 1e300, 50_001)
+    assert got["other"].q == 2.0
+
+
 def test_value_counts_orders(spark):
     df = spark.createDataFrame([("a",), ("b",), ("b",), ("c",), ("c",), (None,)], "v string")
     assert [tuple(r) for r in value_counts(df, "v").collect()] == [("b", 2), ("c", 2), ("a", 1)]
