@@ -5,9 +5,8 @@ different copies never meet each other again; (2) many universal-hash minima
 per set, grouped into bands, bring similar sets into common buckets; (3) the
 members of a bucket are compared with the bucket's pivot instead of with each
 other, first by their minima, then on their full shingle sets; (4) links are
-joined to components by alternating large-star and small-star steps.  Members
-that their pivot did not link meet the rest of the bucket afterwards, except
-where both already lie in one component.
+joined to components by alternating large-star and small-star steps.  Buckets
+whose members still lie in several components are compared exactly afterwards.
 """
 
 from __future__ import annotations
@@ -21,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.llm.set_links import candidate_clusters, cluster_links, components
 from reviewlens.llm.words import mix, split_words, text_slices
 from reviewlens.plans.storage import materialized
 
@@ -106,32 +106,6 @@ def signatures(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
     return columns.mapInArrow(run, "doc_id bigint, n_shingles bigint, digest binary, minima binary")
 
 
-def components(links: DataFrame) -> DataFrame:
-    """The connected components of links (a, b): each linked id with the smallest id it can reach.
-
-    Alternates large-star steps, which hang every larger neighbour of a node on
-    its smallest one, and small-star steps, which do so for the smaller ones,
-    until the links no longer change.  A node's neighbours are never gathered:
-    each step is a minimum per node and a join, which Spark can split.
-    """
-    edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v").distinct()
-    edges = materialized(edges, "links")
-    before = None
-    while True:
-        both = edges.union(edges.select("v", "u"))
-        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        large = large.where("u != v").distinct()
-        least = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(least, "u")
-        small = small.where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v")).union(least.select("u", F.col("m").alias("v")))
-        edges = materialized(small.distinct(), "links")
-        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == before:
-            return edges.select(F.col("u").alias("id"), F.col("v").alias("component_id"))
-        before = now
-
-
 def _agreement(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The share of equal minima, an estimate of the sets' similarity."""
     return (a == b).mean(axis=-1)
@@ -156,49 +130,6 @@ def likely_links(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(run, "a bigint, b bigint")
 
 
-def cross_pairs(members: DataFrame, least: float, block: int = 500) -> DataFrame:
-    """Likely links between members of one bucket that lie in different components.
-
-    A bucket is cut into blocks of about ``block`` members, and each pair of
-    blocks is compared by a task of its own.  Only pairs whose minima agree
-    leave it, and only in the first bucket that both share.
-    """
-
-    def compare(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        ids, component, side = (table.column(c).to_numpy() for c in ("doc_id", "component_id", "side"))
-        marks = _matrix(table.column("minima"))
-        band, same = table.column("band")[0].as_py(), table.column("low")[0].as_py() == table.column("high")[0].as_py()
-        left = np.flatnonzero(side == 0)
-        right = left if same else np.flatnonzero(side == 1)
-        found_a, found_b, banded = [], [], BANDS * ROWS
-        for i in left.tolist():
-            others = right[component[right] != component[i]]
-            others = others[ids[others] > ids[i]] if same else others
-            others = others[_agreement(marks[others], marks[i]) >= least]
-            common = (marks[others, :banded] == marks[i, :banded]).reshape(-1, BANDS, ROWS).all(axis=2)
-            others = others[common.argmax(axis=1) == band]
-            found_a.append(np.full(len(others), ids[i]))
-            found_b.append(ids[others])
-        a, b = np.concatenate(found_a or [np.zeros(0, np.int64)]), np.concatenate(found_b or [np.zeros(0, np.int64)])
-        return pa.table({"a": np.minimum(a, b).astype(np.int64), "b": np.maximum(a, b).astype(np.int64)})
-
-    blocks = F.ceil(F.col("members") / block)
-    rows = members.withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
-    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
-    rows = rows.select(
-        "key",
-        F.least("own", "other").alias("low"),
-        F.greatest("own", "other").alias("high"),
-        (F.col("own") > F.col("other")).cast("int").alias("side"),
-        "doc_id",
-        "component_id",
-        "minima",
-        "band",
-    )
-    return rows.groupBy("key", "low", "high").applyInArrow(compare, "a bigint, b bigint")
-
-
 def written_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The full shingle sets of the documents in ``ids``, written once."""
 
@@ -254,28 +185,26 @@ def near_duplicates(
     first = classes.select("digest", F.col("class_id").alias("doc_id"))
     sets = materialized(linkable.join(first, ["digest", "doc_id"]).select("doc_id", "minima"), "distinct-sets")
 
-    # Each set meets the pivot of every bucket that it shares with others.
-    band = F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1)))
-    banded = sets.select("doc_id", "minima", band.alias("band"))
-    banded = banded.select(F.xxhash64(F.expr(f"substring(minima, band * {ROWS} + 1, {ROWS})"), "band").alias("key"), "doc_id", "band")
-    buckets = banded.groupBy("key").agg(
-        F.count(F.lit(1)).alias("members"), F.min_by("doc_id", F.xxhash64("doc_id", "key")).alias("pivot")
-    )
+    # Each set meets the pivot of every bucket that it shares with others.  As all
+    # buckets choose their pivot by one order, similar sets have few different ones.
+    key = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(F.substring("minima", i * ROWS + 1, F.lit(ROWS)), i))
+    banded = sets.select("doc_id", F.explode(key).alias("key"))
+    buckets = banded.groupBy("key").agg(F.count(F.lit(1)).alias("members"), F.min_by("doc_id", F.xxhash64("doc_id")).alias("pivot"))
     members = materialized(banded.join(buckets.where("members > 1"), "key"), "buckets")
     least = percent / 100 - 0.08  # about five standard deviations of the estimate below the threshold
     pairs = members.select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b"))
-    likely = materialized(likely_links(pairs.where("a != b").distinct(), sets, least), "likely-links")
+    likely = likely_links(pairs.where("a != b").distinct(), sets, least)
     full = written_sets(docs, members.select("doc_id").distinct())
     links = confirmed_links(likely, full, percent)
 
-    # What the pivots left apart meets within its buckets.
+    # What the pivots left apart within a bucket is compared on full sets, each set once with all that it could meet.
     joined = components(links).withColumnRenamed("id", "doc_id")
     members = members.join(joined, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
-    members = materialized(members, "buckets")
     mixed = members.groupBy("key").agg(F.min("component_id").alias("x"), F.max("component_id").alias("y")).where("x != y")
-    apart = members.join(mixed.select("key"), "key", "left_semi").join(sets, "doc_id")
-    crossing = cross_pairs(apart, least).distinct().join(likely, ["a", "b"], "left_anti")
-    links = links.union(confirmed_links(materialized(crossing, "likely-links"), full, percent))
+    apart = members.join(mixed.select("key"), "key", "left_semi").groupBy(F.col("doc_id").alias("id")).agg(F.collect_list("key").alias("keys"))
+    clusters = materialized(candidate_clusters(apart), "clusters")
+    near = full.join(clusters.hint("merge"), "id").select("id", "cluster", F.col("shingles").alias("members"))
+    links = links.union(cluster_links(materialized(near, "unsettled-sets"), percent))
 
     joined = components(links).withColumnRenamed("id", "class_id")
     found = classes.join(joined, "class_id", "left").select("digest", F.coalesce("component_id", "class_id").alias("component_id"))

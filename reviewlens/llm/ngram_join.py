@@ -23,8 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.llm.near_dedup import components, shingle_sets
-from reviewlens.llm.set_links import candidate_clusters, cluster_links
+from reviewlens.llm.near_dedup import shingle_sets
+from reviewlens.llm.set_links import candidate_clusters, cluster_links, components
 from reviewlens.llm.words import mix, text_slices
 from reviewlens.plans.storage import materialized
 
