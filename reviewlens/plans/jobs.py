@@ -10,7 +10,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlens.operators import business, categories, distributions, geo, market, profiling, release, temporal
+from reviewlens.operators import (
+    business,
+    categories,
+    distributions,
+    geo,
+    market,
+    outlook,
+    places,
+    profiling,
+    release,
+    reviewers,
+    temporal,
+)
 from reviewlens.plans import dashboard
 from reviewlens.plans.storage import materialized, new_run_folder
 from reviewlens.sources.parts import read_table
@@ -298,3 +310,49 @@ def nearby_competition(spark: SparkSession, root: str, radius_km: float = 1.0) -
 
 def rating_factors(spark: SparkSession, root: str, penalty: float = 1.0) -> DataFrame:
     return market.rating_factors(*_market(spark, root), penalty)
+
+
+def _latest(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """The given columns of every released review."""
+    return release.latest_versions(reviews(spark, root), columns)
+
+
+def reviews_with_location_then(spark: SparkSession, root: str) -> DataFrame:
+    released = _latest(spark, root, "business_id", "date", "review_stars")
+    return places.locations_at_review(released, TableSet(root).business_geo(spark))
+
+
+def adjusted_business_stars(spark: SparkSession, root: str, penalty: float = 5.0) -> DataFrame:
+    return reviewers.adjusted_stars(_latest(spark, root, "business_id", "user_id", "review_stars"), penalty)
+
+
+def businesses_reviewed_together(spark: SparkSession, root: str, minimum: int = 10) -> DataFrame:
+    return reviewers.reviewed_together(_latest(spark, root, "business_id", "user_id"), minimum)
+
+
+def business_trade_areas(spark: SparkSession, root: str, radius_km: float = 1.0, minimum: int = 5) -> DataFrame:
+    return places.trade_areas(merged_locations(spark, root), radius_km, minimum)
+
+
+def write_reviewer_sketches(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """The mergeable reviewer counts per city and month, replacing the earlier table in ``folder``."""
+    located = _latest(spark, root, "business_id", "user_id", "date").join(business_geo_current(spark, root).select("business_id", "state", "city"), "business_id")
+    return VersionedTable(spark, folder).replace(places.reviewer_sketches(located))
+
+
+def unique_reviewers_by_area(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    sketches = write_reviewer_sketches(spark, root, folder or new_run_folder(spark, "reviewers"))
+    return places.reviewers_by_area(sketches)
+
+
+def business_survival(spark: SparkSession, root: str, quiet_days: int = 365) -> DataFrame:
+    return outlook.business_survival(business_rollup(spark, root), reviews(spark, root, keep_order=False), quiet_days)
+
+
+def category_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return outlook.demand_forecast(_latest(spark, root, "business_id", "date"), business_rollup(spark, root))
+
+
+def opening_shortlist(spark: SparkSession, root: str, days: int = 365) -> DataFrame:
+    located, supported = _market(spark, root)
+    return outlook.opening_shortlist(market.city_category_gaps(located, supported), located, _latest(spark, root, "business_id", "date"), days)
