@@ -11,8 +11,8 @@ from reviewlens.plans.storage import materialized
 def connected_components(links: DataFrame) -> DataFrame:
     """Each linked id with the smallest id that it can reach: (id, component) from links (a, b).
 
-    Every step hangs all neighbours of a node on the smallest one, first the
-    larger neighbours and then the smaller ones, until nothing changes.  A
+    Large-star steps, which hang the larger neighbours of a node on its smallest
+    one, alternate with small-star steps for the others until nothing changes.  A
     node's neighbours are never gathered: a step is a minimum per node and a
     join, both of which Spark can spread.  The smallest id of a component is
     listed with itself.
