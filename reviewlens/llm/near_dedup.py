@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.llm.set_links import candidate_clusters, cluster_links, components
+from reviewlens.llm.set_links import candidate_clusters, cluster_links
 from reviewlens.llm.words import mix, split_words, text_slices
+from reviewlens.operators.graphs import connected_components
 from reviewlens.plans.storage import materialized
 
 BANDS, ROWS = 60, 6
@@ -198,7 +199,7 @@ def near_duplicates(
     links = confirmed_links(likely, full, percent)
 
     # What the pivots left apart within a bucket is compared on full sets, each set once with all that it could meet.
-    joined = components(links).withColumnRenamed("id", "doc_id")
+    joined = connected_components(links).toDF("doc_id", "component_id")
     members = members.join(joined, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
     mixed = members.groupBy("key").agg(F.min("component_id").alias("x"), F.max("component_id").alias("y")).where("x != y")
     apart = members.join(mixed.select("key"), "key", "left_semi").groupBy(F.col("doc_id").alias("id")).agg(F.collect_list("key").alias("keys"))
@@ -206,7 +207,7 @@ def near_duplicates(
     near = full.join(clusters.hint("merge"), "id").select("id", "cluster", F.col("shingles").alias("members"))
     links = links.union(cluster_links(materialized(near, "unsettled-sets"), percent))
 
-    joined = components(links).withColumnRenamed("id", "class_id")
+    joined = connected_components(links).toDF("class_id", "component_id")
     found = classes.join(joined, "class_id", "left").select("digest", F.coalesce("component_id", "class_id").alias("component_id"))
     out = marked.join(found, "digest", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))

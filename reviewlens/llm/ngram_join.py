@@ -24,8 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.llm.near_dedup import shingle_sets
-from reviewlens.llm.set_links import candidate_clusters, cluster_links, components
+from reviewlens.llm.set_links import candidate_clusters, cluster_links
 from reviewlens.llm.words import mix, text_slices
+from reviewlens.operators.graphs import connected_components
 from reviewlens.plans.storage import materialized
 
 WIDTH = 3
@@ -198,7 +199,7 @@ def similar_documents(
     # The clusters grow with the documents, so the plan doesn't rest on their fitting into memory.
     near = docs.withColumnRenamed("doc_id", "id").join(clusters.hint("merge"), "id")
     sets = materialized(near.mapInArrow(build, "id bigint, cluster bigint, members binary"), "shingle-sets")
-    joined = components(cluster_links(sets, percent)).withColumnRenamed("id", "class_id")
+    joined = connected_components(cluster_links(sets, percent)).toDF("class_id", "component_id")
 
     found = classes.join(joined, "class_id", "left").select("digest", F.coalesce("component_id", "class_id").alias("component_id"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))

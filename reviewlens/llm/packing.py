@@ -70,6 +70,9 @@ def _tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(json_encoder(path))
 
 
+BLOCK_ITEMS = 20_000  # at most so many documents are spread at once, however short they are
+
+
 class _Packer:
     """Packs the documents of one task, a block at a time."""
 
@@ -93,7 +96,7 @@ class _Packer:
             self.starts.append(whole)
             self.totals.append(total)
             self.waiting += total - whole
-            if self.waiting >= self.block:
+            if self.waiting >= self.block or len(self.tails) >= BLOCK_ITEMS:
                 self.flush(done)
 
     def flush(self, done: list[tuple]) -> None:

@@ -17,37 +17,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.llm.words import mix
+from reviewlens.operators.graphs import connected_components
 from reviewlens.plans.storage import materialized
 
 PIVOTS = 8  # sets of a large cluster that meet all others
 
 
-def components(links: DataFrame) -> DataFrame:
-    """The connected components of links (a, b): each linked id with the smallest id it can reach.
-
-    Alternates large-star steps, which hang every larger neighbour of a node on
-    its smallest one, and small-star steps, which do so for the smaller ones,
-    until the links no longer change.  A node's neighbours are never gathered:
-    each step is a minimum per node and a join, which Spark can split.
-    """
-    edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v").distinct()
-    edges = materialized(edges, "links")
-    before = None
-    while True:
-        both = edges.union(edges.select("v", "u"))
-        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        large = large.where("u != v").distinct()
-        least = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(least, "u")
-        small = small.where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v")).union(least.select("u", F.col("m").alias("v")))
-        edges = materialized(small.distinct(), "links")
-        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == before:
-            return edges.select(F.col("u").alias("id"), F.col("v").alias("component_id"))
-        before = now
-
-
 def candidate_clusters(keyed: DataFrame) -> DataFrame:
     """Ids that share keys, directly or through others: (id, cluster), without ids that share none.
 
@@ -82,8 +57,7 @@ def candidate_clusters(keyed: DataFrame) -> DataFrame:
     rows = keyed.select("id", "keys").mapInArrow(run, "key bigint, a bigint, b bigint")
     pivot = F.min("a").over(Window.partitionBy("key"))
     links = rows.select("a", F.coalesce("b", pivot).alias("b")).where("a != b").distinct()
-    found = components(links).select("id", F.col("component_id").alias("cluster"))
-    return found.union(found.select("cluster", "cluster").distinct())
+    return connected_components(links).toDF("id", "cluster")
 
 
 def overlaps(members: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -174,7 +148,7 @@ def cluster_links(sets: DataFrame, percent: int, block_sets: int = 2000, block_m
     large = sets.where("blocks > 1").select("id", "cluster", "members")
     if large.isEmpty():
         return links
-    found = components(links)
+    found = connected_components(links).toDF("id", "component_id")
     large = large.join(found, "id", "left").withColumn("component", F.coalesce("component_id", "id"))
     large = materialized(large.select("id", "cluster", "members", "component"), "large-clusters")
     counted = large.groupBy("cluster", "component").agg(F.count(F.lit(1)).alias("n"), F.sum(size).alias("total"))
