@@ -1,6 +1,8 @@
 """From raw documents to packed training sequences.
 
-Each stage works on all documents that the stage before it kept.  ``run`` writes
+Each stage works on all documents that the stage before it kept.  Null and empty
+texts count as texts without words: the quality rules reject them.  An empty
+table gives empty results.  ``run`` writes
 what a stage returns as Parquet before the next one reads it, so a lost executor
 never costs more than its running tasks.
 
@@ -22,13 +24,17 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of equal texts; documents without an id stay."""
+    """Keep one document of each group of equal texts.
+
+    Rows that repeat both id and text are one document and stay once.  Rows that
+    share an id but not the text stand or fall together.
+    """
     dropped = exact_dedup.exact_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates; documents without an id stay."""
+    """Keep one document of each group of near duplicates; documents without an id stay, and rows that share one go together."""
     dropped = near_dedup.near_duplicates(docs).where("not kept").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
