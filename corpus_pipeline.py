@@ -29,8 +29,11 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     Rows that repeat both id and text are one document and stay once.  Rows that
     share an id but not the text stand or fall together.
     """
-    dropped = exact_dedup.exact_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    judged = materialized(exact_dedup.exact_duplicates(docs).select("doc_id", "kept"), "exact-duplicates")
+    left = docs.join(judged.where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    if judged.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return left
+    return left.dropDuplicates(["doc_id", "text"])
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
