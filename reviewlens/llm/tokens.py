@@ -48,7 +48,7 @@ class WordTokenizer:
     what earlier batches left is forgotten first.
     """
 
-    def __init__(self, encode: Encoder, capacity: int = 2_000_000):
+    def __init__(self, encode: Encoder, capacity: int = 500_000):
         self.encode, self.capacity = encode, capacity
         self._clear()
 
