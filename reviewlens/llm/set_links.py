@@ -83,7 +83,7 @@ def overlaps(members: np.ndarray, first: np.ndarray) -> np.ndarray:
     flat = shared.reshape(-1)
     for size in np.unique(sizes[(sizes > 1) & (sizes <= max(n // 10, 1))]).tolist():
         lists = starts[sizes == size]
-        step = max(1, (1 << 21) // size**2)
+        step = max(1, (1 << 19) // size**2)
         for at in range(0, len(lists), step):
             own = owner[lists[at : at + step, None] + np.arange(size)]
             np.add.at(flat, (own[:, :, None] * n + own[:, None, :]).ravel(), np.float32(1))
@@ -116,7 +116,7 @@ def _compare(table: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": ids[new], "b": ids[least[new]]})
 
 
-def cluster_links(sets: DataFrame, percent: int, block_sets: int = 2000, block_members: int = 1 << 20) -> DataFrame:
+def cluster_links(sets: DataFrame, percent: int, block_sets: int = 1000, block_members: int = 1 << 19) -> DataFrame:
     """Links (a, b) that connect all sets of a cluster which share at least ``percent`` percent of their union.
 
     ``sets`` is a written table of (id, cluster, members), the members as packed
