@@ -146,9 +146,9 @@ def similar_documents(
     empty or without words have none and are linked with nothing.
 
     Rows without an id are linked with nothing and have no component.  Rows that
-    repeat an id are judged each by its own text as long as one of them has no
-    partner; their links count for the id.  No rows give no rows.  Other columns
-    are ignored.  Shingles are compared by 64-bit hashes.
+    repeat an id are measured each by its own text, and the links of all of them
+    count for the id.  No rows give no rows.  Other columns are ignored.
+    Shingles are compared by 64-bit hashes.
     """
     docs = docs.select(docs[id_column].cast("bigint").alias("doc_id"), docs[text_column].cast("string").alias("text"))
 
