@@ -80,15 +80,20 @@ class WordTokenizer:
             self.slots = np.concatenate([self.slots, slots[new]])[order]
         return slots[codes]
 
-    def _add(self, words: Words, at: np.ndarray) -> None:
-        """Encode the words that stand at ``at`` into the next slots."""
-        data = words.data.tobytes()
-        ranges = zip(words.starts[at].tolist(), words.ends[at].tolist())
-        encoded = self.encode([data[s:e].decode("utf-8", "replace") for s, e in ranges])
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        flat = np.fromiter(chain.from_iterable(encoded), np.int32, int(lengths.sum()))
-        self.ids = np.concatenate([self.ids, flat])
-        self.begin = np.concatenate([self.begin, self.begin[-1] + np.cumsum(lengths)])
+    def _add(self, words: Words, at: np.ndarray, step: int = 8_192) -> None:
+        """Encode the words that stand at ``at`` into the next slots.
+
+        Encoders return objects many times the size of the ids, so only
+        ``step`` words are encoded at once.
+        """
+        ids, lengths = [self.ids], []
+        for i in range(0, len(at), step):
+            ranges = zip(words.starts[at[i : i + step]].tolist(), words.ends[at[i : i + step]].tolist())
+            encoded = self.encode([words.data[s:e].tobytes().decode("utf-8", "replace") for s, e in ranges])
+            lengths.append(np.fromiter(map(len, encoded), np.int64, len(encoded)))
+            ids.append(np.fromiter(chain.from_iterable(encoded), np.int32, int(lengths[-1].sum())))
+        self.ids = np.concatenate(ids)
+        self.begin = np.concatenate([self.begin, self.begin[-1] + np.cumsum(np.concatenate(lengths))])
 
     def tokens(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a batch's texts end to end, and where each document's ids begin (one more than documents)."""
