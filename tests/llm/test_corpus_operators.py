@@ -336,3 +336,37 @@ def test_classifier_on_held_out_documents(spark):
     ).collect()
     held = [r for r in found if not zlib.crc32(str(r.doc_id).encode()) % 3]
     assert np.mean([r.kept == truth[r.doc_id] for r in held]) > 0.97
+
+
+def test_abuse_is_learned_in_any_language(spark):
+    # Made up: in each of two invented languages, a few words occur in abusive documents only.
+    draw = np.random.default_rng(3)
+    plain = {0: [f"velo{i}" for i in range(40)], 1: [f"kira{i}" for i in range(40)]}
+    rude = {0: ["zugbat", "mornef", "plidda", "hurgul"], 1: ["tsovek", "raffin", "obluda", "gnizzo"]}
+    rows, abusive = [], {}
+    for i in range(900):
+        text = [str(w) for w in draw.choice(plain[i % 2], 50)]
+        abusive[i] = i % 7 == 0
+        if abusive[i]:
+            text[::15] = [str(w) + "," for w in draw.choice(rude[i % 2], 4)]
+        rows.append((i, " ".join(text)))
+    notes = [(i, 1, int(abusive[i])) for i in range(900) if i % 3]
+    found = weak_labels.classify(
+        spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(notes, "doc_id long, quality int, toxic int")
+    ).collect()
+    for language in (0, 1):
+        held = [r for r in found if r.doc_id % 3 == 0 and r.doc_id % 2 == language]
+        assert np.mean([r.abuse > 0.5 for r in held if abusive[r.doc_id]]) > 0.9
+        assert not any(r.abuse > 0.5 for r in held if not abusive[r.doc_id])
+
+
+def test_accuracies_are_estimated_from_agreement():
+    draw = np.random.default_rng(4)
+    truth = draw.random(20_000) < 0.3
+    right = np.array([0.95, 0.8, 0.7, 0.9])
+    votes = np.where(draw.random((len(truth), 4)) < right, truth[:, None], ~truth[:, None]).astype(int)
+    votes[draw.random(votes.shape) < 0.2] = weak_labels.ABSTAIN
+    patterns, counts = np.unique(votes, axis=0, return_counts=True)
+    unknown = np.full(len(patterns), weak_labels.ABSTAIN)
+    _, rates = weak_labels.estimate_accuracies(patterns, counts.astype(float), unknown, 300)
+    assert np.abs(rates[1] - right).max() < 0.03 and np.abs(1 - rates[0] - right).max() < 0.03
