@@ -107,6 +107,16 @@ def test_token_files_match_direct_encoding(spark, docs):
     assert whole == sorted((r.shard, r.place, r.n_tokens) for r in token_files.document_lengths(spark, folder, block=7).collect())
 
 
+def test_token_files_stay_small_however_much_a_task_reads(spark, docs):
+    folder = new_run_folder(spark, "tokens")
+    many = docs.where("length(text) < 1000").crossJoin(spark.range(200).withColumnRenamed("id", "copy")).coalesce(1)
+    counts = token_files.token_counts(many, folder, shard_tokens=500)
+    assert counts.distinct().count() == many.select("doc_id").distinct().count()
+    assert counts.count() == many.count()
+    files = spark.read.format("binaryFile").load(f"{folder}/names=false")
+    assert files.agg(F.max("length")).first()[0] < 2 * (500 + 1000)
+
+
 def test_exact_duplicates(docs):
     groups = {}
     for i, t in enumerate(TEXTS):
