@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 
@@ -77,6 +78,13 @@ def test_adjusted_stars_match_least_squares(spark):
     assert reviewers.adjusted_stars(ratings.limit(0)).collect() == []
 
 
+def test_pairs_of_businesses_are_not_shuffled_one_by_one(spark):
+    rows = [(b, f"u{i}") for i in range(12) for b in ("x", "y", "z")] + [("x", "v")]
+    found = reviewers.reviewed_together(spark.createDataFrame(rows, "business_id string, user_id string"), 10, 0.0)
+    assert sorted((r.business_a, r.business_b, r.shared) for r in found.collect()) == [("x", "y", 12), ("x", "z", 12), ("y", "z", 12)]
+    assert not re.search(r"hashpartitioning\(\w+#\d+L?, \w+#\d+L?, ", found._jdf.queryExecution().executedPlan().toString())
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_businesses_reviewed_together(spark, data_dir, folder):
     root, minimum = f"{data_dir}/{folder}", 4
