@@ -63,7 +63,9 @@ def nearby_competition(merged: DataFrame, radius_km: float = 1.0) -> DataFrame:
     Points are placed in a grid of cubes around the globe whose edge is the
     radius, so only neighbouring cubes are compared, also across the 180th
     meridian and at the poles.  Work grows with the businesses that really are
-    near each other.
+    near each other.  Both sides of that comparison are shuffled: with a row per
+    neighbouring cube they are far larger than Spark estimates, too large to be
+    gathered on its driver.
     """
     known = "latitude between -90 and 90 and longitude between -180 and 180 and not (latitude = 0 and longitude = 0)"
     lat, lon = F.radians("latitude"), F.radians("longitude")
@@ -79,12 +81,12 @@ def nearby_competition(merged: DataFrame, radius_km: float = 1.0) -> DataFrame:
     half = F.pow(F.sin((F.col("other_lat") - F.col("lat")) / 2), 2) + F.cos("lat") * F.cos("other_lat") * F.pow(
         F.sin((F.col("other_lon") - F.col("lon")) / 2), 2
     )
-    pairs = near.join(others, list(axes)).where("business_id != other_business_id and arrays_overlap(cats, other_cats)")
+    pairs = near.join(others.hint("merge"), list(axes)).where("business_id != other_business_id and arrays_overlap(cats, other_cats)")
     pairs = pairs.withColumn("km", 2 * EARTH_KM * F.asin(F.sqrt(F.least(half, F.lit(1.0))))).where(F.col("km") <= radius_km)
     found = pairs.groupBy("business_id").agg(
         F.count(F.lit(1)).alias("competitors"), F.min("km").alias("nearest_km"), F.avg("other_business_stars").alias("avg_competitor_stars")
     )
-    return points.select("business_id").join(found, "business_id", "left").fillna(0, ["competitors"])
+    return points.select("business_id").join(found.hint("merge"), "business_id", "left").fillna(0, ["competitors"])
 
 
 def rating_factors(merged: DataFrame, supported: DataFrame, penalty: float = 1.0) -> DataFrame:

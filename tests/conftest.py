@@ -32,6 +32,14 @@ def data_dir():
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture
+def small_broadcasts(spark):
+    """Joins that gather one side on Spark's driver fail."""
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    yield
+    spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
 @pytest.fixture
 def out_dir():
     return tempfile.mkdtemp(prefix="reviewlens-out-")

@@ -65,6 +65,13 @@ def test_nearby_competition_matches_all_pairs(businesses):
             assert got[a[0]].nearest_km is None and got[a[0]].avg_competitor_stars is None
 
 
+def test_nearby_competition_gathers_no_table_on_the_driver(spark, small_broadcasts):
+    rows = [("a", 4.0, 10.0, 20.0, "Food"), ("b", 3.0, 10.0, 20.0, "Food, Bars"), ("c", 1.0, 10.0, 20.0, "Pets")]
+    merged = spark.createDataFrame(rows, "business_id string, business_stars double, latitude double, longitude double, categories string")
+    found = market.nearby_competition(merged).collect()
+    assert sorted((r.business_id, r.competitors, r.avg_competitor_stars) for r in found) == [("a", 1, 3.0), ("b", 1, 4.0), ("c", 0, None)]
+
+
 def test_city_category_gaps(spark, businesses):
     supported = spark.createDataFrame([("Food",), ("Spas",), ("None",), ("",), ("Zoo",)], "cat string")
     got = {(r.state, r.city, r.cat): r for r in market.city_category_gaps(businesses, supported).collect()}
