@@ -55,7 +55,8 @@ def trade_areas(merged: DataFrame, radius_km: float = 1.0, minimum: int = 5) ->
     Businesses at one point are counted as one place with a weight, so a shared
     coordinate of very many businesses costs no more than one.  Only places in
     neighbouring cubes around the globe are compared, also across the 180th
-    meridian.
+    meridian.  All joins are shuffled: their tables grow with the businesses and
+    are larger than Spark estimates, so none is gathered on its driver.
     """
     known = "latitude between -90 and 90 and longitude between -180 and 180 and not (latitude = 0 and longitude = 0)"
     located = merged.where(known).select("business_id", (F.col("latitude") + 0.0).alias("latitude"), (F.col("longitude") + 0.0).alias("longitude"))
@@ -68,20 +69,20 @@ def trade_areas(merged: DataFrame, radius_km: float = 1.0, minimum: int = 5) ->
     for axis in cubes:
         near = near.withColumn(axis, F.explode(F.array(*[F.col(axis) + step for step in (-1, 0, 1)])))
     others = placed.select(F.col("id").alias("b"), F.col("at").alias("at_b"), "n", *cubes)
-    pairs = near.join(others, list(cubes)).withColumn("km", F.when(F.col("a") == F.col("b"), 0.0).otherwise(_km("at_a", "at_b")))
+    pairs = near.join(others.hint("merge"), list(cubes)).withColumn("km", F.when(F.col("a") == F.col("b"), 0.0).otherwise(_km("at_a", "at_b")))
     pairs = materialized(pairs.where(F.col("km") <= radius_km).select("a", "b", "km", "n"), "near-places")
 
     central = pairs.groupBy("a").agg(F.sum("n").alias("near")).where(F.col("near") >= minimum).select(F.col("a").alias("b"))
     central = materialized(central, "central-places")
-    reached = pairs.join(central, "b")  # places within the radius of a central one
-    linked = reached.join(central.select(F.col("b").alias("a")), "a", "left_semi")
+    reached = pairs.join(central.hint("merge"), "b")  # places within the radius of a central one
+    linked = reached.join(central.select(F.col("b").alias("a")).hint("merge"), "a", "left_semi")
     joined = connected_components(linked.select("a", "b")).withColumnRenamed("id", "b")
     nearest = reached.groupBy("a").agg(F.min_by("b", F.struct("km", "b")).alias("b"))
-    areas = nearest.join(joined, "b", "left").select(F.col("a").alias("id"), F.coalesce("component", "b").alias("area"))
-    areas = areas.join(central.select(F.col("b").alias("id"), F.lit(True).alias("central")), "id", "left")
-    sizes = points.select("id", "n").join(areas, "id").groupBy("area").agg(F.sum("n").alias("area_businesses"))
-    found = points.select("id", "latitude", "longitude").join(areas.join(sizes, "area"), "id", "left").drop("id")
-    return located.join(found, ["latitude", "longitude"]).select(
+    areas = nearest.join(joined.hint("merge"), "b", "left").select(F.col("a").alias("id"), F.coalesce("component", "b").alias("area"))
+    areas = areas.join(central.select(F.col("b").alias("id"), F.lit(True).alias("central")).hint("merge"), "id", "left")
+    sizes = points.select("id", "n").join(areas.hint("merge"), "id").groupBy("area").agg(F.sum("n").alias("area_businesses"))
+    found = points.select("id", "latitude", "longitude").join(areas.join(sizes.hint("merge"), "area").hint("merge"), "id", "left").drop("id")
+    return located.join(found.hint("merge"), ["latitude", "longitude"]).select(
         "business_id", "area", F.coalesce("central", F.lit(False)).alias("central"), "area_businesses"
     )
 

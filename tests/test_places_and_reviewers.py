@@ -144,6 +144,12 @@ def test_trade_areas_match_all_pairs(spark):
     assert got == {a: (area[a], a in central, sizes[area[a]] if area[a] else None) for a in known}
 
 
+def test_trade_areas_gather_no_table_on_the_driver(spark, small_broadcasts):
+    rows = [(f"b{i}", 10.0 + i * 1e-3, 20.0) for i in range(12)]
+    areas = places.trade_areas(spark.createDataFrame(rows, "business_id string, latitude double, longitude double"))
+    assert {r.area for r in areas.collect()} == {"b0"}
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_unique_reviewers_by_area(spark, data_dir, out_dir, folder):
     root = f"{data_dir}/{folder}"
