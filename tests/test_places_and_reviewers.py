@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from reviewlens.operators import outlook, places, reviewers
 from reviewlens.operators.graphs import connected_components
 from reviewlens.plans import jobs
+from reviewlens.plans.storage import materialized
 
 GEO = "business_id string, city string, state string, postal_code string, latitude double, longitude double, updated_at timestamp_ntz"
 
@@ -78,6 +79,20 @@ def test_adjusted_stars_match_least_squares(spark):
     assert reviewers.adjusted_stars(ratings.limit(0)).collect() == []
 
 
+def test_adjusted_stars_shuffle_numbers_in_their_steps(spark, monkeypatch):
+    written = {}
+
+    def noted(df, name):
+        written.setdefault(name, set()).update(kind for _, kind in df.dtypes)
+        return materialized(df, name)
+
+    monkeypatch.setattr(reviewers, "materialized", noted)
+    rows = [("a", "u", 5.0), ("a", "v", 2.0), ("b", "u", 4.0), ("b", None, 1.0)]
+    ratings = spark.createDataFrame(rows, "business_id string, user_id string, review_stars double")
+    assert {r.business_id: r.reviews for r in reviewers.adjusted_stars(ratings).collect()} == {"a": 2, "b": 2}
+    assert written["business-effects"] == {"bigint", "double"}
+
+
 def test_pairs_of_businesses_are_not_shuffled_one_by_one(spark):
     rows = [(b, f"u{i}") for i in range(12) for b in ("x", "y", "z")] + [("x", "v")]
     found = reviewers.reviewed_together(spark.createDataFrame(rows, "business_id string, user_id string"), 10, 0.0)
