@@ -124,6 +124,20 @@ def test_components_of_a_long_chain(spark):
     assert got == {f"{i:03}": "000" for i in range(61)} | {"x": "x", "y": "x"}
 
 
+def test_few_links_are_written_in_few_files(spark):
+    settings = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        found = connected_components(spark.range(1000).selectExpr("id as a", "id % 10 as b"))
+        assert len(found.inputFiles()) <= spark.sparkContext.defaultParallelism
+        assert {(r.id, r.component) for r in found.collect()} == {(i, i % 10) for i in range(1000)}
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def test_trade_areas_match_all_pairs(spark):
     # Made up: dense and sparse spots, shared points, the 180th meridian, a pole and unknown places.
     draw = random.Random(9)
